@@ -35,13 +35,14 @@ def with_occurrences(df: DataFrame, cols: Sequence[str], out_col: str = "occurre
     With ``null_safe`` NULLs count together as one value; otherwise rows with a
     NULL in ``cols`` get NULL.
     """
-    counts = df.groupBy(*cols).agg(F.count(F.lit(1)).alias(out_col))
+    keys = [f"_key{i}" for i in range(len(cols))]
+    counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(cols, keys)]).agg(
+        F.count(F.lit(1)).alias(out_col))
     if null_safe:
-        cond = [df[c].eqNullSafe(counts[c]) for c in cols]
+        cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(cols, keys)]
     else:
-        cond = [df[c] == counts[c] for c in cols]
-    joined = df.join(counts, cond, "left")
-    return joined.select(*[df[c] for c in df.columns], counts[out_col])
+        cond = [F.col(c) == F.col(k) for c, k in zip(cols, keys)]
+    return df.join(counts, cond, "left").drop(*keys)
 
 
 def repeated_rows(df: DataFrame, cols: Sequence[str], out_col: str = "occurrences") -> DataFrame:
@@ -111,18 +112,13 @@ def _rule_flag(df: DataFrame, rule: Rule, tables: dict[str, DataFrame]
     """``df`` with any helper columns the rule needs, and its violation flag."""
     flag_col = f"_flag_{rule.name}"
     if rule.kind == "primary_key":
-        counts = df.groupBy(rule.key).agg(F.count(F.lit(1)).alias(flag_col))
-        df = df.join(counts, df[rule.key].eqNullSafe(counts[rule.key]), "left").drop(
-            counts[rule.key])
+        df = with_occurrences(df, [rule.key], flag_col)
         return df, F.col(rule.key).isNull() | (F.col(flag_col) > 1)
     if rule.kind == "not_null":
         return df, F.col(rule.column).isNull()
     if rule.kind == "unique":
-        counts = (df.filter(F.col(rule.column).isNotNull()).groupBy(rule.column)
-                  .agg(F.count(F.lit(1)).alias(flag_col)))
-        df = df.join(counts, df[rule.column] == counts[rule.column], "left").drop(
-            counts[rule.column])
-        return df, F.coalesce(F.col(flag_col) > 1, F.lit(False))
+        df = with_occurrences(df, [rule.column], flag_col, null_safe=False)
+        return df, F.col(rule.column).isNotNull() & F.coalesce(F.col(flag_col) > 1, F.lit(False))
     if rule.kind == "length":
         return df, F.coalesce(F.length(rule.column) > rule.limit, F.lit(False))
     if rule.kind == "check":

@@ -378,7 +378,7 @@ def stock_shortfall_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                            _t(spark, tables_dir, "shop_order_items"))
 
 
-def email_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def email_duplicates_ignoring_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return email_duplicates_ignoring_case(_t(spark, tables_dir, "shop_customers"))
 
 
