@@ -200,15 +200,20 @@ def committed_state(spark: SparkSession, store: str, base: ShopState
 
 def apply_order_batches(spark: SparkSession, batch_orders: DataFrame, batch_items: DataFrame,
                         base: ShopState, customers: DataFrame, store: str,
-                        max_batches: int | None = None) -> DataFrame:
+                        max_batches: int | None = None, upto_batch: int | None = None
+                        ) -> DataFrame:
     """Apply the staged batches not yet applied, commit, and return all decisions.
 
     The state starts from the newest committed version in ``store`` (or
     ``base`` when there is none); only batches after its last decided batch
     are considered. With ``max_batches`` at most that many batches are decided
-    per commit, and commits repeat until every staged batch is decided.
+    per commit, and commits repeat until every staged batch is decided. With
+    ``upto_batch`` batches after it are left for a later call.
     Staged orders become orders with ``updated_at`` set to their submission time.
     """
+    if upto_batch is not None:
+        batch_orders = batch_orders.filter(F.col("batch_no") <= upto_batch)
+        batch_items = batch_items.filter(F.col("batch_no") <= upto_batch)
     while True:
         version, state, last = committed_state(spark, store, base)
         orders = _staged_orders_view(batch_orders)

@@ -37,8 +37,13 @@ def latest_commit(spark: SparkSession, store: str) -> tuple[int, dict] | None:
     return int(rows[0]["version"]), json.loads(rows[0]["info"])
 
 
-def commit(spark: SparkSession, store: str, version: int, info: dict) -> None:
-    """Publish ``version``; call only after all of its tables are written."""
+def commit(spark: SparkSession, store: str, version: int, info: dict,
+           replace: bool = False) -> None:
+    """Publish ``version``; call only after all of its tables are written.
+
+    ``replace`` lets a re-run of the same step (a retried stream batch)
+    write the same marker again.
+    """
     marker = spark.createDataFrame([(version, json.dumps(info))], _MARKER_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").json(
+    marker.coalesce(1).write.mode("overwrite" if replace else "errorifexists").json(
         f"{store.rstrip('/')}/_commits/{version:08d}")

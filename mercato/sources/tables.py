@@ -84,8 +84,22 @@ def read_tables(spark: SparkSession, base_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a table as an append-only file stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """Read table ``name`` of ``base_dir`` as an append-only file stream.
+
+    The stream picks up ``<name>.parquet`` files in ``base_dir`` (and below
+    it) as they appear, with the table's declared schema.
+    """
+    reader = (spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
+              .option("pathGlobFilter", f"{name}.parquet"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(base_dir)
+
+
+def stream_folder(spark: SparkSession, folder: str, name: str,
+                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files landing in ``folder`` as rows of table ``name``."""
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    return reader.parquet(folder)
