@@ -3,8 +3,8 @@
 Staged rows carry a ``batch_no``; batches apply in ascending order, each all or
 nothing against the state the earlier accepted batches left. The jobs keep
 their results in a *store* folder: every run writes a new version of the
-tables with the decisions and violations, then commits it with a marker
-naming the last decided batch. A restart reads the newest committed version
+tables with the decisions and violations into a fresh folder, then commits it
+with a marker naming that folder and the last decided batch. A restart reads the newest committed version
 and continues after that batch, so no batch is applied twice and a run
 stopped half-way leaves nothing visible.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercato.operators.batches import owners, resolve_in_order
 from mercato.plans.integrity import EMAIL_MAX_LENGTH
 from mercato.session import new_run_dir
-from mercato.sources.commits import commit, latest_commit, version_dir
+from mercato.sources.commits import commit, commits, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
 DECISION_COLUMNS = "batch_no bigint, accepted boolean, orders_added bigint, items_added bigint"
@@ -173,8 +173,9 @@ def _staged_orders_view(batch_orders: DataFrame) -> DataFrame:
                                "total_amount", F.col("submitted_at").alias("updated_at"))
 
 
-def _versions(store: str, upto: int, table: str) -> list[str]:
-    return [f"{version_dir(store, v)}/{table}" for v in range(1, upto + 1)]
+def _versions(spark: SparkSession, store: str, table: str) -> list[str]:
+    """The folders of ``table`` in every committed version, oldest first."""
+    return [f"{c.path}/{table}" for c in commits(spark, store)]
 
 
 def committed_state(spark: SparkSession, store: str, base: ShopState
@@ -189,13 +190,12 @@ def committed_state(spark: SparkSession, store: str, base: ShopState
     latest = latest_commit(spark, store)
     if not latest:
         return 0, base, None
-    version, info = latest
     state = ShopState(
-        spark.read.schema(base.orders.schema).parquet(*_versions(store, version, "shop_orders")),
+        spark.read.schema(base.orders.schema).parquet(*_versions(spark, store, "shop_orders")),
         spark.read.schema(base.items.schema).parquet(
-            *_versions(store, version, "shop_order_items")),
-        spark.read.parquet(f"{version_dir(store, version)}/shop_products"))
-    return version, state, info["last_batch"]
+            *_versions(spark, store, "shop_order_items")),
+        spark.read.schema(base.products.schema).parquet(f"{latest.path}/shop_products"))
+    return latest.version, state, latest.info["last_batch"]
 
 
 def apply_order_batches(spark: SparkSession, batch_orders: DataFrame, batch_items: DataFrame,
@@ -236,22 +236,22 @@ def apply_order_batches(spark: SparkSession, batch_orders: DataFrame, batch_item
         if version == 0:
             added_orders = state.orders.unionByName(added_orders)
             added_items = state.items.unionByName(added_items)
-        new_dir = version_dir(store, version + 1)
-        added_orders.write.mode("errorifexists").parquet(f"{new_dir}/shop_orders")
-        added_items.write.mode("errorifexists").parquet(f"{new_dir}/shop_order_items")
-        after.products.write.mode("errorifexists").parquet(f"{new_dir}/shop_products")
-        summary.write.mode("errorifexists").parquet(f"{new_dir}/decisions")
-        violations.write.mode("errorifexists").parquet(f"{new_dir}/violations")
-        commit(spark, store, version + 1, {"last_batch": int(bound)})
+        new_dir = new_version_dir(store, version + 1)
+        added_orders.write.parquet(f"{new_dir}/shop_orders")
+        added_items.write.parquet(f"{new_dir}/shop_order_items")
+        after.products.write.parquet(f"{new_dir}/shop_products")
+        summary.write.parquet(f"{new_dir}/decisions")
+        violations.write.parquet(f"{new_dir}/violations")
+        commit(spark, store, version + 1, new_dir, {"last_batch": int(bound)})
     return read_decisions(spark, store, DECISION_COLUMNS)
 
 
 def read_decisions(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """Decisions of every committed version of ``store``."""
-    latest = latest_commit(spark, store)
-    if not latest:
+    dirs = _versions(spark, store, "decisions")
+    if not dirs:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*_versions(store, latest[0], "decisions"))
+    return spark.read.schema(schema).parquet(*dirs)
 
 
 def committed_table(spark: SparkSession, store: str, table: str, appended: bool = True
@@ -261,8 +261,8 @@ def committed_table(spark: SparkSession, store: str, table: str, appended: bool
     if not latest:
         raise FileNotFoundError(f"nothing committed in {store}")
     if appended:
-        return spark.read.parquet(*_versions(store, latest[0], table))
-    return spark.read.parquet(f"{version_dir(store, latest[0])}/{table}")
+        return spark.read.parquet(*_versions(spark, store, table))
+    return spark.read.parquet(f"{latest.path}/{table}")
 
 
 # ---------------------------------------------------------------- sign-ups
@@ -330,21 +330,21 @@ def insert_signups(spark: SparkSession, signups: DataFrame, customers: DataFrame
     """Insert the sign-up batches not yet decided, commit, and return all decisions."""
     latest = latest_commit(spark, store)
     if latest:
-        version, info = latest
+        version = latest.version
         state = spark.read.schema(customers.schema).parquet(
-            *_versions(store, version, "shop_customers"))
-        pending = signups.filter(F.col("batch_no") > info["last_batch"])
+            *_versions(spark, store, "shop_customers"))
+        pending = signups.filter(F.col("batch_no") > latest.info["last_batch"])
     else:
         version, state, pending = 0, customers, signups
     bound = pending.agg(F.max("batch_no")).first()[0]
     if bound is not None:
         summary, failing, accepted = decide_signups(pending, state)
         added = accepted if version else state.unionByName(accepted)
-        new_dir = version_dir(store, version + 1)
-        added.write.mode("errorifexists").parquet(f"{new_dir}/shop_customers")
-        summary.write.mode("errorifexists").parquet(f"{new_dir}/decisions")
-        failing.write.mode("errorifexists").parquet(f"{new_dir}/failing_rows")
-        commit(spark, store, version + 1, {"last_batch": int(bound)})
+        new_dir = new_version_dir(store, version + 1)
+        added.write.parquet(f"{new_dir}/shop_customers")
+        summary.write.parquet(f"{new_dir}/decisions")
+        failing.write.parquet(f"{new_dir}/failing_rows")
+        commit(spark, store, version + 1, new_dir, {"last_batch": int(bound)})
     return read_decisions(spark, store, SIGNUP_DECISION_COLUMNS)
 
 

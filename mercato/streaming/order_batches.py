@@ -1,8 +1,8 @@
 """Applying staged order batches as their rows arrive on two streams.
 
 Staged orders and staged lines arrive as separate file streams. Each
-micro-batch lands its rows (idempotently, in the folder of its batch id) and
-then decides the batches known to be complete, in ascending order, with the
+micro-batch lands its rows (committed once per batch id, so a replayed batch
+is not landed twice) and then decides the batches known to be complete, in ascending order, with the
 same all-or-nothing rules and the same committed store as the batch job. A
 batch counts as complete when both streams have moved on to a later batch and
 the newest submission seen is at least ``lateness`` past the batch's last
@@ -14,14 +14,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.plans.changes import DECISION_COLUMNS, ShopState, apply_order_batches, read_decisions
 from mercato.session import new_run_dir
+from mercato.sources.commits import commits
 from mercato.sources.tables import SCHEMAS, read_table, stream_table
+from mercato.streaming.publish import BatchPublisher
 
 _ORDER = T.StructType(SCHEMAS["batch_orders"].fields)
 _ITEM = T.StructType(SCHEMAS["batch_items"].fields)
@@ -63,14 +64,14 @@ class OrderBatchApplier:
         self.landing = f"{run_dir}/landing"
         self.store = f"{run_dir}/store"
         self.base, self.customers, self.lateness = base, customers, lateness
+        self.land = BatchPublisher(self.landing)
 
     def landed(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         schema = T.StructType([T.StructField("kind", T.StringType()),
                                T.StructField("order", _ORDER), T.StructField("item", _ITEM)])
-        try:
-            rows = spark.read.schema(schema).parquet(f"{self.landing}/*")
-        except AnalysisException:
-            rows = spark.createDataFrame([], schema)
+        paths = [c.path for c in commits(spark, self.landing)]
+        rows = (spark.read.schema(schema).parquet(*paths) if paths
+                else spark.createDataFrame([], schema))
         return (rows.filter(F.col("kind") == "order").select("order.*"),
                 rows.filter(F.col("kind") == "item").select("item.*"))
 
@@ -81,7 +82,7 @@ class OrderBatchApplier:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{self.landing}/batch={batch_id:08d}")
+        self.land(batch, batch_id)
         orders, items = self.landed(spark)
         bound = ready_bound(orders, items, self.lateness)
         if bound is not None:

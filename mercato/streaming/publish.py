@@ -1,10 +1,12 @@
-"""Publishing stream results as committed snapshots.
+"""Publishing stream results as committed versions.
 
 A streaming query hands each micro-batch to ``foreachBatch``. The publisher
-writes it into the folder of that batch's id and then commits the id, so a
-reader always finds a complete result, and a batch re-run after a failure
-(Structured Streaming replays the batch with the same id) rewrites the same
-folder instead of adding rows twice.
+writes the batch's rows into a fresh folder and then commits version
+``batch_id + 1`` naming it, so a reader always finds complete results. A
+batch re-run after a failure (Structured Streaming replays it with the same
+id) finds its version already committed and does nothing, or, if the first
+attempt died before committing, writes a new folder; the unfinished one is
+never read. Either way no row is counted twice.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from mercato.sources.commits import commit, latest_commit, version_dir
+from mercato.sources.commits import commit, commits, latest_commit, new_version_dir
 
 
 class BatchPublisher:
@@ -33,11 +35,12 @@ class BatchPublisher:
         spark = batch.sparkSession
         version = batch_id + 1
         done = latest_commit(spark, self.store)
-        if done and done[0] >= version:
+        if done and done.version >= version:
             return
         rows = self.transform(batch) if self.transform else batch
-        rows.write.mode("overwrite").parquet(version_dir(self.store, version))
-        commit(spark, self.store, version, {"batch_id": batch_id}, replace=True)
+        path = new_version_dir(self.store, version)
+        rows.write.parquet(path)
+        commit(spark, self.store, version, path, {"batch_id": batch_id})
 
 
 def read_snapshot(spark: SparkSession, store: str, schema: str | T.StructType) -> DataFrame:
@@ -45,17 +48,12 @@ def read_snapshot(spark: SparkSession, store: str, schema: str | T.StructType) -
     latest = latest_commit(spark, store)
     if not latest:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(version_dir(store, latest[0]))
+    return spark.read.schema(schema).parquet(latest.path)
 
 
 def read_parts(spark: SparkSession, store: str, schema: str | T.StructType) -> DataFrame:
-    """All committed parts together (empty before the first one).
-
-    Versions are stream batch ids plus one; a batch that produced no rows
-    still commits, so every folder up to the newest version exists.
-    """
-    latest = latest_commit(spark, store)
-    if not latest:
+    """All committed parts together (empty before the first one)."""
+    paths = [c.path for c in commits(spark, store)]
+    if not paths:
         return spark.createDataFrame([], schema)
-    paths = [version_dir(store, v) for v in range(1, latest[0] + 1)]
     return spark.read.schema(schema).parquet(*paths)

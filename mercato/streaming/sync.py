@@ -4,8 +4,8 @@ Each run takes the rows whose change time is later than the high-water mark
 of the last run, keeps the newest version of each key among them, and upserts
 them into the copy. The new copy is written as a new version and only then is
 the new mark committed with it; a run stopped before the commit leaves the old
-copy and mark in place, and the next run takes the same rows again, so
-nothing is lost or duplicated.
+copy and mark in place (its half-written folder is never read), and the next
+run takes the same rows again, so nothing is lost or duplicated.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import new_run_dir
-from mercato.sources.commits import commit, latest_commit, version_dir
+from mercato.sources.commits import commit, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
 
@@ -31,9 +31,9 @@ def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "or
     """One incremental run; returns the copy as of the newest commit."""
     latest = latest_commit(spark, store)
     if latest:
-        version, info = latest
-        copy = spark.read.schema(source.schema).parquet(version_dir(store, version))
-        mark = F.timestamp_micros(F.lit(info["high_water_micros"]))
+        version = latest.version
+        copy = spark.read.schema(source.schema).parquet(latest.path)
+        mark = F.timestamp_micros(F.lit(latest.info["high_water_micros"]))
         changed = source.filter(F.col(changed_at) > mark)
     else:
         version, copy, changed = 0, None, source
@@ -45,9 +45,10 @@ def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "or
         return copy
     merged = changed if copy is None else (
         copy.join(changed.select(key), key, "left_anti").unionByName(changed))
-    merged.write.mode("errorifexists").parquet(version_dir(store, version + 1))
-    commit(spark, store, version + 1, {"high_water_micros": int(high)})
-    return spark.read.schema(source.schema).parquet(version_dir(store, version + 1))
+    new_dir = new_version_dir(store, version + 1)
+    merged.write.parquet(new_dir)
+    commit(spark, store, version + 1, new_dir, {"high_water_micros": int(high)})
+    return spark.read.schema(source.schema).parquet(new_dir)
 
 
 def orders_incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
