@@ -121,6 +121,19 @@ def top_categories(raw: DataFrame, k: int = 10) -> DataFrame:
         "category", "listing_count", "rank")
 
 
+def listing_price_quartiles(raw: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Approximate quartiles of the initial price over every record (NaN as NULL).
+
+    ``percentile_approx`` keeps a fixed-size summary per partition and merges
+    them, so memory does not grow with the feed; each returned value is one of
+    the prices and its rank is within ``n / accuracy`` of the exact rank.
+    """
+    prices = nan_as_null(raw).filter(F.col("initial_price").isNotNull())
+    q = F.percentile_approx("initial_price", [0.25, 0.5, 0.75], accuracy)
+    return prices.agg(F.count(F.lit(1)).alias("n"), q.alias("_q")).select(
+        "n", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"))
+
+
 # ---------------------------------------------------------------- price text
 
 def parsed_prices(raw: DataFrame) -> DataFrame:
@@ -280,6 +293,10 @@ def top_listing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_categories(listings(spark, tables_dir))
 
 
+def approx_listing_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return listing_price_quartiles(listings(spark, tables_dir))
+
+
 def parse_final_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsed_prices(listings(spark, tables_dir))
 
