@@ -228,6 +228,13 @@ def seller_summary(catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("price_tier") == "Luxury").alias("luxury_products"))
 
 
+def tier_summary(catalog: DataFrame) -> DataFrame:
+    """Per mean-relative price tier (NULL for unpriced products): products and averages."""
+    return catalog.groupBy("price_tier").agg(
+        F.count(F.lit(1)).alias("products"), F.avg("initial_price").alias("avg_initial_price"),
+        F.avg("savings_amount").alias("avg_savings"))
+
+
 def duplicate_report(raw: DataFrame) -> DataFrame:
     """Exact and product-id duplicates among the rows the catalog deduplicates."""
     return profiling.duplicate_counts(catalog_candidates(raw), "product_id", "row_pos")
@@ -343,5 +350,9 @@ def catalog_total_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_savings(clean_catalog(listings(spark, tables_dir)))
 
 
+def catalog_price_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tier_summary(clean_catalog(listings(spark, tables_dir)))
+
+
 def seller_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return seller_summary(clean_catalog(listings(spark, tables_dir)))

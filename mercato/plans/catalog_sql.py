@@ -196,3 +196,8 @@ SELECT seller_name, count(*) AS products, avg(rating) AS avg_rating, avg(discoun
        coalesce(sum(savings_amount), 0.0) AS total_savings,
        count(*) FILTER (WHERE price_tier = 'Luxury') AS luxury_products
 FROM catalog GROUP BY seller_name"""
+
+CATALOG_PRICE_TIERS_SQL = f"""{_CATALOG}
+SELECT price_tier, count(*) AS products, avg(initial_price) AS avg_initial_price,
+       avg(savings_amount) AS avg_savings
+FROM catalog GROUP BY price_tier"""

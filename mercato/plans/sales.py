@@ -234,6 +234,26 @@ def approx_keys(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
                       F.col("_a_row_id").alias("approx_row_ids"))
 
 
+def exact_keys(lines: DataFrame) -> DataFrame:
+    """Exact row count beside exact distinct counts of the candidate keys."""
+    exact = profiling.distinct_counts(lines, ["order_id", "customer_id", "product_id", "row_id"],
+                                      prefix="_e_")
+    return exact.select("row_count", F.col("_e_order_id").alias("order_ids"),
+                        F.col("_e_customer_id").alias("customer_ids"),
+                        F.col("_e_product_id").alias("product_ids"),
+                        F.col("_e_row_id").alias("row_ids"))
+
+
+def shipping_delay(lines: DataFrame) -> DataFrame:
+    """Per ship mode: lines, lines without a ship date, mean and longest days to ship."""
+    days = F.datediff("ship_date", "order_date")
+    return lines.groupBy("ship_mode").agg(
+        F.count(F.lit(1)).alias("line_count"),
+        F.count_if(F.col("ship_date").isNull()).alias("unshipped_lines"),
+        F.avg(days).alias("avg_days_to_ship"),
+        F.max(days).cast("int").alias("max_days_to_ship"))
+
+
 # ---------------------------------------------------------------- entry points
 
 def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -319,3 +339,11 @@ def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> D
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_keys(retail_lines(spark, tables_dir))
+
+
+def exact_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exact_keys(retail_lines(spark, tables_dir))
+
+
+def shipping_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return shipping_delay(retail_lines(spark, tables_dir))

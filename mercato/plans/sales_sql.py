@@ -101,3 +101,15 @@ ORDER BY rank LIMIT 10"""
 MULTI_LINE_ORDERS_SQL = """
 SELECT order_id, count(*) AS duplicate_count FROM retail_lines
 GROUP BY order_id HAVING count(*) > 1"""
+
+EXACT_KEY_CARDINALITY_SQL = """
+SELECT count(*) AS row_count, count(DISTINCT order_id) AS order_ids,
+       count(DISTINCT customer_id) AS customer_ids, count(DISTINCT product_id) AS product_ids,
+       count(DISTINCT row_id) AS row_ids
+FROM retail_lines"""
+
+SHIPPING_DELAY_BY_MODE_SQL = """
+SELECT ship_mode, count(*) AS line_count, count(*) FILTER (WHERE ship_date IS NULL) AS unshipped_lines,
+       avg(ship_date - order_date) AS avg_days_to_ship,
+       CAST(max(ship_date - order_date) AS INTEGER) AS max_days_to_ship
+FROM retail_lines GROUP BY ship_mode"""
