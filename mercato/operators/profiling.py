@@ -146,16 +146,27 @@ def first_appearance_ordinals(df: DataFrame, col: str, order_col: str,
     return indexed.select((F.col("_idx") + 1).cast("int").alias(ordinal_col), col)
 
 
+def approx_distinct(col: str, lg_config_k: int = 14) -> Column:
+    """Estimated distinct non-NULL values of ``col`` from an HLL sketch.
+
+    With ``2**lg_config_k`` buckets the relative standard error is about
+    ``1.04 / sqrt(2**lg_config_k)`` (0.8% at 14), and small counts are exact.
+    The sketch is a compact binary buffer merged across partitions, so memory
+    stays fixed however many rows there are, and sketches of parts (per day,
+    per file) can be stored and unioned later.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_config_k))
+
+
 def distinct_counts(df: DataFrame, cols: Sequence[str], approx: bool = False,
-                    rsd: float = 0.01, prefix: str = "distinct_") -> DataFrame:
+                    lg_config_k: int = 14, prefix: str = "distinct_") -> DataFrame:
     """Row count beside exact or estimated distinct non-NULL counts per column.
 
-    The estimate is HyperLogLog++ with relative standard deviation ``rsd``;
-    it needs a fixed, small amount of memory per column and no shuffle of
-    values, where an exact count must shuffle every distinct value.
+    An exact count shuffles every distinct value; the estimate (``approx``)
+    shuffles one small sketch per partition.
     """
     if approx:
-        aggs = [F.approx_count_distinct(c, rsd).alias(f"{prefix}{c}") for c in cols]
+        aggs = [approx_distinct(c, lg_config_k).alias(f"{prefix}{c}") for c in cols]
     else:
         aggs = [F.count_distinct(c).alias(f"{prefix}{c}") for c in cols]
     return df.agg(F.count(F.lit(1)).alias("row_count"), *aggs)

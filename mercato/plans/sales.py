@@ -217,17 +217,17 @@ def key_figures(lines: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- estimates
 
-def approx_monthly_customers(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact line count and estimated distinct customers per month (HyperLogLog++)."""
+def approx_monthly_customers(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Exact line count and estimated distinct customers per month (HLL sketches)."""
     return lines.groupBy(*_year_month()).agg(
         F.count(F.lit(1)).alias("line_count"),
-        F.approx_count_distinct("customer_id", rsd).alias("approx_customers"))
+        profiling.approx_distinct("customer_id", lg_config_k).alias("approx_customers"))
 
 
-def approx_keys(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_keys(lines: DataFrame, lg_config_k: int = 14) -> DataFrame:
     """Exact row count beside estimated distinct counts of the candidate keys."""
     est = profiling.distinct_counts(lines, ["order_id", "customer_id", "product_id", "row_id"],
-                                    approx=True, rsd=rsd, prefix="_a_")
+                                    approx=True, lg_config_k=lg_config_k, prefix="_a_")
     return est.select("row_count", F.col("_a_order_id").alias("approx_order_ids"),
                       F.col("_a_customer_id").alias("approx_customer_ids"),
                       F.col("_a_product_id").alias("approx_product_ids"),

@@ -124,11 +124,32 @@ def orders_with_names(orders: DataFrame, customers: DataFrame) -> DataFrame:
                                                 "last_name", "total_amount")
 
 
+def _unordered_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Customers with no order: an anti join against the distinct ordering customers.
+
+    The distinct ids are combined inside each partition first, so a customer
+    with a large share of the orders is one row before the shuffle.
+    """
+    ordering = (orders.select(F.col("customer_id").alias("_ordering"))
+                .filter(F.col("_ordering").isNotNull()).distinct())
+    return customers.join(ordering, F.col("customer_id") == F.col("_ordering"), "left_anti")
+
+
 def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Every customer with each of its orders, or one row of NULLs (left join)."""
-    o = orders.select("customer_id", "order_id", "total_amount")
-    return customers.join(o, "customer_id", "left").select(
-        "customer_id", "first_name", "last_name", "order_id", "total_amount")
+    """Every customer with each of its orders, or one row of NULLs (a left join).
+
+    Written as the inner join plus the customers without orders: Spark can
+    split a skewed key on either side of an inner join, but not on the
+    non-preserved side of a left join, and here the orders side is the one a
+    busy customer makes skewed.
+    """
+    cols = ["customer_id", "first_name", "last_name", "order_id", "total_amount"]
+    c = customers.select("customer_id", "first_name", "last_name")
+    matched = orders.select("customer_id", "order_id", "total_amount").join(c, "customer_id")
+    alone = _unordered_customers(c, orders).select(
+        "customer_id", "first_name", "last_name", F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("decimal(10,2)").alias("total_amount"))
+    return matched.select(*cols).unionByName(alone.select(*cols))
 
 
 def lines_with_products(items: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -143,18 +164,31 @@ def lines_with_products(items: DataFrame, orders: DataFrame, products: DataFrame
 
 
 def orders_with_optional_names(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Every order, with the customer's name where the customer exists (right join)."""
+    """Every order, with the customer's name where the customer exists.
+
+    The orders are the preserved side of the outer join, which is the side
+    Spark can split when one customer has a large share of the orders.
+    """
     c = customers.select("customer_id", "first_name", "last_name")
-    return c.join(orders.select("order_id", "customer_id"), "customer_id", "right").select(
+    return orders.select("order_id", "customer_id").join(c, "customer_id", "left").select(
         "order_id", "customer_id", "first_name", "last_name")
 
 
 def customers_orders_audit(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Matched customer-order pairs and the unmatched rows of both sides (full join)."""
-    c = customers.select("customer_id", "first_name")
+    """Matched customer-order pairs and the unmatched rows of both sides (a full join).
+
+    Written as orders left-joined to customers (every order, matched or not)
+    plus the customers without orders, so that a skewed customer id on the
+    orders side can be split, which a full outer join does not allow.
+    """
+    c = customers.select(F.col("customer_id").alias("_cid"), "first_name")
     o = orders.select("order_id", F.col("customer_id").alias("order_customer_id"))
-    return c.join(o, c["customer_id"] == o["order_customer_id"], "full").select(
-        "customer_id", "first_name", "order_id", "order_customer_id")
+    every_order = o.join(c, F.col("order_customer_id") == F.col("_cid"), "left").select(
+        F.col("_cid").alias("customer_id"), "first_name", "order_id", "order_customer_id")
+    alone = _unordered_customers(customers.select("customer_id", "first_name"), orders).select(
+        "customer_id", "first_name", F.lit(None).cast("bigint").alias("order_id"),
+        F.lit(None).cast("bigint").alias("order_customer_id"))
+    return every_order.unionByName(alone)
 
 
 # ---------------------------------------------------------------- order reports

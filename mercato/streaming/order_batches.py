@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from mercato.plans.changes import DECISION_COLUMNS, ShopState, apply_order_batches, read_decisions
 from mercato.session import new_run_dir
-from mercato.sources.commits import commits
+from mercato.sources.commits import commits, latest_commit
 from mercato.sources.tables import SCHEMAS, read_table, stream_table
 from mercato.streaming.publish import BatchPublisher
 
@@ -67,13 +67,24 @@ class OrderBatchApplier:
         self.land = BatchPublisher(self.landing)
 
     def landed(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+        """Landed rows of batches not decided yet.
+
+        The filter on the last decided batch reaches the Parquet reader, so
+        files holding only decided batches are skipped by their statistics.
+        """
         schema = T.StructType([T.StructField("kind", T.StringType()),
                                T.StructField("order", _ORDER), T.StructField("item", _ITEM)])
         paths = [c.path for c in commits(spark, self.landing)]
         rows = (spark.read.schema(schema).parquet(*paths) if paths
                 else spark.createDataFrame([], schema))
-        return (rows.filter(F.col("kind") == "order").select("order.*"),
-                rows.filter(F.col("kind") == "item").select("item.*"))
+        orders = rows.filter(F.col("kind") == "order").select("order.*")
+        items = rows.filter(F.col("kind") == "item").select("item.*")
+        decided = latest_commit(spark, self.store)
+        if decided:
+            last = decided.info["last_batch"]
+            orders = orders.filter(F.col("batch_no") > last)
+            items = items.filter(F.col("batch_no") > last)
+        return orders, items
 
     def decide(self, spark: SparkSession, upto_batch: int | None) -> DataFrame:
         orders, items = self.landed(spark)
