@@ -56,19 +56,20 @@ def resolve_in_order(batches: DataFrame, claims: DataFrame, needs: DataFrame) ->
     multi = (claims.groupBy("key").agg(F.count(F.lit(1)).alias("_n"))
              .filter(F.col("_n") > 1).select("key"))
     linking = multi.unionByName(needs.select("key")).distinct()
-    link_claims = claims.join(linking, "key", "left_semi").checkpoint()
-    link_needs = needs.checkpoint()
-    linked = (link_claims.select("batch_no").unionByName(link_needs.select("batch_no"))
-              .distinct().withColumn("_linked", F.lit(True)))
-
-    first = batches.select("batch_no", "static_ok").join(linked, "batch_no", "left").select(
+    # Claims and needs of the linked keys, materialized once for all rounds.
+    links = (claims.join(linking, "key", "left_semi").withColumn("_need", F.lit(False))
+             .unionByName(needs.withColumn("_need", F.lit(True))).checkpoint())
+    link_claims = links.filter(~F.col("_need")).select("batch_no", "key")
+    link_needs = links.filter(F.col("_need")).select("batch_no", "key")
+    linked = links.select("batch_no").distinct().withColumn("_linked", F.lit(True))
+
+    status = batches.select("batch_no", "static_ok").join(linked, "batch_no", "left").select(
         "batch_no",
         F.when(~F.col("static_ok"), F.lit(REJECTED))
         .when(F.col("_linked").isNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(PENDING)).alias("state"))
-    status = first.checkpoint()
     # Only linked batches can still be pending; the loop works on them alone.
-    linked_status = status.join(linked.select("batch_no"), "batch_no", "left_semi").checkpoint()
+    linked_status = linked.select("batch_no", F.lit(PENDING).alias("state")).checkpoint()
 
     while linked_status.filter(F.col("state") == PENDING).limit(1).count():
         stats = _key_stats(link_claims, linked_status)

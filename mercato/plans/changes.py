@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from mercato.operators.batches import owners, resolve_in_order
 from mercato.plans.integrity import EMAIL_MAX_LENGTH
 from mercato.session import new_run_dir
-from mercato.sources.commits import commit, commits, latest_commit, new_version_dir
+from mercato.sources.commits import Commit, commit, commits, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
 DECISION_COLUMNS = "batch_no bigint, accepted boolean, orders_added bigint, items_added bigint"
@@ -173,9 +173,10 @@ def _staged_orders_view(batch_orders: DataFrame) -> DataFrame:
                                "total_amount", F.col("submitted_at").alias("updated_at"))
 
 
-def _versions(spark: SparkSession, store: str, table: str) -> list[str]:
+def _versions(spark: SparkSession, store: str, table: str,
+              done: list[Commit] | None = None) -> list[str]:
     """The folders of ``table`` in every committed version, oldest first."""
-    return [f"{c.path}/{table}" for c in commits(spark, store)]
+    return [f"{c.path}/{table}" for c in (commits(spark, store) if done is None else done)]
 
 
 def committed_state(spark: SparkSession, store: str, base: ShopState
@@ -187,13 +188,15 @@ def committed_state(spark: SparkSession, store: str, base: ShopState
     only the rows its batches added, so a commit never rewrites the large
     tables. Products, whose stock changes in place, are written whole.
     """
-    latest = latest_commit(spark, store)
-    if not latest:
+    done = commits(spark, store)
+    if not done:
         return 0, base, None
+    latest = done[-1]
     state = ShopState(
-        spark.read.schema(base.orders.schema).parquet(*_versions(spark, store, "shop_orders")),
+        spark.read.schema(base.orders.schema).parquet(*_versions(spark, store, "shop_orders",
+                                                                 done)),
         spark.read.schema(base.items.schema).parquet(
-            *_versions(spark, store, "shop_order_items")),
+            *_versions(spark, store, "shop_order_items", done)),
         spark.read.schema(base.products.schema).parquet(f"{latest.path}/shop_products"))
     return latest.version, state, latest.info["last_batch"]
 
@@ -328,11 +331,12 @@ def decide_signups(signups: DataFrame, customers: DataFrame,
 def insert_signups(spark: SparkSession, signups: DataFrame, customers: DataFrame,
                    store: str) -> DataFrame:
     """Insert the sign-up batches not yet decided, commit, and return all decisions."""
-    latest = latest_commit(spark, store)
+    done = commits(spark, store)
+    latest = done[-1] if done else None
     if latest:
         version = latest.version
         state = spark.read.schema(customers.schema).parquet(
-            *_versions(spark, store, "shop_customers"))
+            *_versions(spark, store, "shop_customers", done))
         pending = signups.filter(F.col("batch_no") > latest.info["last_batch"])
     else:
         version, state, pending = 0, customers, signups

@@ -49,7 +49,7 @@ def loss_pipeline() -> Pipeline:
         OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
         Imputer(inputCols=list(NUMERIC_FEATURES), outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=encoded + imputed, outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=20, regParam=0.001),
     ]
     return Pipeline(stages=stages)
 

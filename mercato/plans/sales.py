@@ -132,13 +132,16 @@ def discounted_above(lines: DataFrame, min_discount: float = 0.25) -> DataFrame:
 def repeated_lines(lines: DataFrame) -> DataFrame:
     """Lines repeating an earlier line's content (every column but ``row_id``).
 
-    The lowest ``row_id`` per content comes from a partial aggregation, and
-    the lines are joined back to it on the content with NULL-safe equality.
-    A content repeated by a large share of lines meets a single row on the
-    other side, and adaptive execution splits that skewed join partition.
+    The lowest ``row_id`` and the count per content come from a partial
+    aggregation; only contents held by several lines are kept, and the lines
+    are joined back to those on the content with NULL-safe equality. That side
+    is usually small enough for adaptive execution to broadcast it; a content
+    repeated by a large share of the lines is still a single row there.
     """
     content = [c for c in lines.columns if c != "row_id"]
-    firsts = lines.groupBy(*content).agg(F.min("row_id").alias("first_row_id"))
+    firsts = (lines.groupBy(*content).agg(F.min("row_id").alias("first_row_id"),
+                                          F.count(F.lit(1)).alias("_copies"))
+              .filter(F.col("_copies") > 1))
     cond = [lines[c].eqNullSafe(firsts[c]) for c in content]
     joined = lines.join(firsts, cond, "inner")
     return (joined.filter(lines["row_id"] > firsts["first_row_id"])
