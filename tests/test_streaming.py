@@ -1,7 +1,10 @@
 """Streams and incremental runs: restarts neither lose nor double-count rows."""
 
 import datetime as dt
+import itertools
+import os
 import tempfile
+import time
 from pathlib import Path
 
 import pandas as pd
@@ -17,10 +20,20 @@ from mercato.streaming.publish import read_snapshot
 from oracle import assert_matches, duckdb_rows, normalize
 
 
+_ARRIVALS = itertools.count()
+
+
 def _land(folder: Path, part: str, name: str, table: pa.Table) -> None:
-    """Drop one arriving file of table ``name`` into the watched folder."""
+    """Drop one arriving file of table ``name`` into the watched folder.
+
+    File streams take new files in modification-time order; files written
+    within the same millisecond would tie, so each gets its own later time.
+    """
     (folder / part).mkdir(parents=True)
-    pq.write_table(table, folder / part / f"{name}.parquet")
+    path = folder / part / f"{name}.parquet"
+    pq.write_table(table, path)
+    stamp = time.time() - 3600 + next(_ARRIVALS)
+    os.utime(path, (stamp, stamp))
 
 
 def _read(tables_dir: str, name: str) -> pa.Table:
