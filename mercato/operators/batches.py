@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.session import ensure_checkpoint_dir
+from mercato.session import materialize
 
 ACCEPTED, REJECTED, PENDING = "accepted", "rejected", "pending"
 
@@ -46,8 +46,6 @@ def resolve_in_order(batches: DataFrame, claims: DataFrame, needs: DataFrame) ->
     is rejected whatever came before. ``claims`` and ``needs``:
     ``(batch_no, key)``. Returns ``(batch_no, accepted)``.
     """
-    spark = batches.sparkSession
-    ensure_checkpoint_dir(spark)
     ok = batches.filter(F.col("static_ok")).select("batch_no")
     claims = claims.select("batch_no", "key").join(ok, "batch_no", "left_semi").distinct()
     needs = needs.select("batch_no", "key").join(ok, "batch_no", "left_semi").distinct()
@@ -57,8 +55,8 @@ def resolve_in_order(batches: DataFrame, claims: DataFrame, needs: DataFrame) ->
              .filter(F.col("_n") > 1).select("key"))
     linking = multi.unionByName(needs.select("key")).distinct()
     # Claims and needs of the linked keys, materialized once for all rounds.
-    links = (claims.join(linking, "key", "left_semi").withColumn("_need", F.lit(False))
-             .unionByName(needs.withColumn("_need", F.lit(True))).checkpoint())
+    links = materialize(claims.join(linking, "key", "left_semi").withColumn("_need", F.lit(False))
+                        .unionByName(needs.withColumn("_need", F.lit(True))), "links")
     link_claims = links.filter(~F.col("_need")).select("batch_no", "key")
     link_needs = links.filter(F.col("_need")).select("batch_no", "key")
     linked = links.select("batch_no").distinct().withColumn("_linked", F.lit(True))
@@ -69,7 +67,8 @@ def resolve_in_order(batches: DataFrame, claims: DataFrame, needs: DataFrame) ->
         .when(F.col("_linked").isNull(), F.lit(ACCEPTED))
         .otherwise(F.lit(PENDING)).alias("state"))
     # Only linked batches can still be pending; the loop works on them alone.
-    linked_status = linked.select("batch_no", F.lit(PENDING).alias("state")).checkpoint()
+    linked_status = materialize(linked.select("batch_no", F.lit(PENDING).alias("state")),
+                                "status")
 
     while linked_status.filter(F.col("state") == PENDING).limit(1).count():
         stats = _key_stats(link_claims, linked_status)
@@ -92,9 +91,9 @@ def resolve_in_order(batches: DataFrame, claims: DataFrame, needs: DataFrame) ->
             "batch_no",
             F.when(F.col("_taken") | F.col("_missing"), F.lit(REJECTED))
             .when(~F.col("_wait"), F.lit(ACCEPTED)).otherwise(F.lit(PENDING)).alias("_new"))
-        linked_status = (linked_status.join(decided, "batch_no", "left")
-                         .select("batch_no", F.coalesce("_new", "state").alias("state"))
-                         .checkpoint())
+        linked_status = materialize(
+            linked_status.join(decided, "batch_no", "left")
+            .select("batch_no", F.coalesce("_new", "state").alias("state")), "status")
 
     final = (status.join(linked_status.withColumnRenamed("state", "_linked_state"),
                          "batch_no", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators.batches import owners, resolve_in_order
 from mercato.plans.integrity import EMAIL_MAX_LENGTH
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.commits import Commit, commit, commits, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
@@ -115,8 +115,9 @@ def decide_order_batches(staged_orders: DataFrame, staged_items: DataFrame, stat
     needs = outside.select("batch_no", _key("o:", "order_id").alias("key"),
                            F.lit("order_missing").alias("rule"),
                            F.col("item_id").cast("string").alias("row_key"))
-    static = static.checkpoint()
-    decisions = resolve_in_order(_static(batches, static), claims, needs).checkpoint()
+    static = materialize(static, "static")
+    decisions = materialize(resolve_in_order(_static(batches, static), claims, needs),
+                            "decisions")
     return decisions, _order_violations(decisions, static, claims, needs)
 
 
@@ -282,7 +283,7 @@ def decide_signups(signups: DataFrame, customers: DataFrame,
     is one row per batch and ``failing_rows`` has ``(batch_no, customer_id,
     email, rule)`` for rejected batches, and ``accepted_rows`` the customer rows added.
     """
-    rows = signups.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+    rows = materialize(signups.withColumn("_row", F.monotonically_increasing_id()), "rows")
     static = reduce(DataFrame.unionByName, [
         rows.filter(F.col("customer_id").isNull()).select("batch_no", "_row",
                                                           F.lit("customer_id_null").alias("rule")),
@@ -307,8 +308,9 @@ def decide_signups(signups: DataFrame, customers: DataFrame,
                            .select("batch_no", "_row", F.concat(F.lit("e:"), "email").alias("key"),
                                    F.lit("email_taken").alias("rule"))))
     empty_needs = claims.select("batch_no", "key").limit(0)
-    static = static.checkpoint()
-    decisions = resolve_in_order(_static(batches, static), claims, empty_needs).checkpoint()
+    static = materialize(static, "static")
+    decisions = materialize(resolve_in_order(_static(batches, static), claims, empty_needs),
+                            "decisions")
     owned = owners(claims, decisions)
     taken = (claims.join(owned, "key").filter(F.col("owner_batch") < F.col("batch_no"))
              .select("batch_no", "_row", "rule"))

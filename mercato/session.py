@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job session should carry. Adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and splits skewed join partitions.
@@ -65,6 +65,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/mercato/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
-    shared_root(spark)
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` once as a table in the shared folder and continue from the copy.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor does not
+    send Spark back through earlier steps), but computes ``df`` only once,
+    where ``DataFrame.checkpoint`` on an unpersisted frame computes it twice.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/mercato/_steps/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.commits import commit, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "or
         changed = source.filter(F.col(changed_at) > mark)
     else:
         version, copy, changed = 0, None, source
-    changed = newest_per_key(changed, key, changed_at).checkpoint()
+    changed = materialize(newest_per_key(changed, key, changed_at), "changed")
     high = changed.agg(F.unix_micros(F.max(changed_at))).first()[0]
     if high is None:
         if copy is None:
