@@ -18,7 +18,7 @@ from mercato.functions.missing import nan_as_null
 from mercato.functions.prices import parse_price, truncate_to_long
 from mercato.operators import cleaning, profiling
 from mercato.operators.cleaning import price_ignores_discount, repaired_price
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.files import write_csv
 from mercato.sources.tables import read_table
 
@@ -194,9 +194,17 @@ def deduplicated_catalog(raw: DataFrame) -> DataFrame:
     return cleaning.keep_first(catalog_candidates(raw), ["product_id"], "row_pos")
 
 
-def clean_catalog(raw: DataFrame) -> DataFrame:
-    """The cleaned, deduplicated, tiered and price-repaired catalog."""
+def clean_catalog(raw: DataFrame, write_kept: bool = False) -> DataFrame:
+    """The cleaned, deduplicated, tiered and price-repaired catalog.
+
+    The price tiers need the mean over the kept rows before any row can be
+    tiered, so the deduplication feeds two computations. With ``write_kept``
+    the kept rows are written once to the shared folder and both read the
+    copy, so the deduplication shuffle runs once instead of twice.
+    """
     kept = deduplicated_catalog(raw)
+    if write_kept:
+        kept = materialize(kept, "catalog_kept")
     mean = kept.agg(F.avg("initial_price")).scalar()
     tiered = cleaning.tier_by_mean(kept, "initial_price", mean)
     repaired = cleaning.repair_prices(tiered)
@@ -258,7 +266,7 @@ def export_catalog(raw: DataFrame, out_dir: str) -> CatalogExport:
     spark = raw.sparkSession
     paths = CatalogExport(f"{out_dir}/catalog", f"{out_dir}/catalog_csv",
                           f"{out_dir}/quarantine", f"{out_dir}/total_savings")
-    clean_catalog(raw).write.mode("errorifexists").parquet(paths.catalog_path)
+    clean_catalog(raw, write_kept=True).write.mode("errorifexists").parquet(paths.catalog_path)
     unparsable_prices(raw).write.mode("errorifexists").parquet(paths.quarantine_path)
     written = spark.read.parquet(paths.catalog_path)
     write_csv(written, paths.csv_path)
@@ -351,8 +359,8 @@ def catalog_total_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_price_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tier_summary(clean_catalog(listings(spark, tables_dir)))
+    return tier_summary(clean_catalog(listings(spark, tables_dir), write_kept=True))
 
 
 def seller_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return seller_summary(clean_catalog(listings(spark, tables_dir)))
+    return seller_summary(clean_catalog(listings(spark, tables_dir), write_kept=True))
