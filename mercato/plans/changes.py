@@ -32,16 +32,29 @@ def _key(prefix: str, col: str) -> Column:
     return F.concat(F.lit(prefix), F.col(col).cast("string"))
 
 
-def _in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
-    """Rows of ``df`` whose non-NULL ``col`` is among ``other``'s values."""
-    keys = other.select(F.col(other_col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    return df.join(keys, F.col(col) == F.col("_v"), "left_semi")
+def _present(df: DataFrame, col: str, table: DataFrame, table_col: str) -> DataFrame:
+    """The distinct non-NULL values of ``df.col`` that ``table.table_col`` holds.
+
+    The staged rows are few and the table is large, so the table is streamed
+    past the staged values (a semi join whose build side is the staged
+    values, broadcast when Spark's size check allows) instead of shuffling
+    every key of the table; only the matches are made distinct.
+    """
+    wanted = df.select(F.col(col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
+    held = table.select(F.col(table_col).alias("_v")).filter(F.col("_v").isNotNull())
+    return held.join(wanted, "_v", "left_semi").distinct()
+
+
+def _in(df: DataFrame, col: str, table: DataFrame, table_col: str) -> DataFrame:
+    """Rows of ``df`` whose non-NULL ``col`` is among ``table``'s values."""
+    return df.join(_present(df, col, table, table_col), F.col(col) == F.col("_v"), "left_semi")
 
 
-def _not_in(df: DataFrame, col: str, other: DataFrame, other_col: str) -> DataFrame:
-    """Rows of ``df`` with a non-NULL ``col`` that ``other`` does not hold."""
-    keys = other.select(F.col(other_col).alias("_v")).filter(F.col("_v").isNotNull()).distinct()
-    return df.filter(F.col(col).isNotNull()).join(keys, F.col(col) == F.col("_v"), "left_anti")
+def _not_in(df: DataFrame, col: str, table: DataFrame, table_col: str) -> DataFrame:
+    """Rows of ``df`` with a non-NULL ``col`` that ``table`` does not hold."""
+    present = _present(df, col, table, table_col)
+    return df.filter(F.col(col).isNotNull()).join(present, F.col(col) == F.col("_v"),
+                                                  "left_anti")
 
 
 def _repeated_in_batch(df: DataFrame, col: str) -> DataFrame:
