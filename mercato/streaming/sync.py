@@ -2,21 +2,37 @@
 
 Each run takes the rows whose change time is later than the high-water mark
 of the last run, keeps the newest version of each key among them, and upserts
-them into the copy. The new copy is written as a new version and only then is
-the new mark committed with it; a run stopped before the commit leaves the old
-copy and mark in place (its half-written folder is never read), and the next
-run takes the same rows again, so nothing is lost or duplicated.
+them into the copy. The copy is split into parts by month of a date column;
+a run rewrites only the parts its changed rows touch (the new part of each
+changed row and the part its key lived in before) and keeps the folders of
+all other parts, so the work of a run follows the size of the change, not of
+the table. The new parts are written to a fresh folder and only then is the
+commit marker written, naming the folder of every part and the new mark. A
+run stopped before the commit leaves the old copy and mark in place (its
+half-written folder is never read), and the next run takes the same rows
+again, so nothing is lost or duplicated.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.session import materialize, new_run_dir
 from mercato.sources.commits import commit, latest_commit, new_version_dir
 from mercato.sources.tables import read_table
 
+_PART = "_part"
+# Part name of rows whose date is NULL.
+NO_DATE_PART = "none"
+
+
+def month_part(date_col: str) -> Column:
+    """The part a row belongs to: the month of ``date_col`` as ``yyyy-MM``."""
+    return F.coalesce(F.date_format(F.col(date_col), "yyyy-MM"), F.lit(NO_DATE_PART))
+
 
 def newest_per_key(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
     """The row with the latest ``changed_at`` per key (combined before the shuffle)."""
@@ -26,29 +42,62 @@ def newest_per_key(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
                          ).select(*rows.columns)
 
 
+def _read_parts(spark: SparkSession, parts: dict[str, str], schema) -> DataFrame:
+    """The given parts as one frame, each row tagged with its part name."""
+    frames = [spark.read.schema(schema).parquet(path).withColumn(_PART, F.lit(name))
+              for name, path in sorted(parts.items())]
+    if not frames:
+        return spark.createDataFrame([], schema).withColumn(_PART, F.lit(None).cast("string"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def read_copy(spark: SparkSession, store: str, schema) -> DataFrame:
+    """The copy as of the newest commit."""
+    latest = latest_commit(spark, store)
+    parts = latest.info["parts"] if latest else {}
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[parts[p] for p in sorted(parts)])
+
+
 def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "order_id",
-              changed_at: str = "updated_at") -> DataFrame:
+              changed_at: str = "updated_at", date_col: str = "order_date") -> DataFrame:
     """One incremental run; returns the copy as of the newest commit."""
+    schema = source.schema
     latest = latest_commit(spark, store)
     if latest:
-        version = latest.version
-        copy = spark.read.schema(source.schema).parquet(latest.path)
+        version, parts = latest.version, dict(latest.info["parts"])
         mark = F.timestamp_micros(F.lit(latest.info["high_water_micros"]))
         changed = source.filter(F.col(changed_at) > mark)
     else:
-        version, copy, changed = 0, None, source
-    changed = materialize(newest_per_key(changed, key, changed_at), "changed")
+        version, parts, changed = 0, {}, source
+    changed = materialize(newest_per_key(changed, key, changed_at)
+                          .withColumn(_PART, month_part(date_col)), "changed")
     high = changed.agg(F.unix_micros(F.max(changed_at))).first()[0]
     if high is None:
-        if copy is None:
-            return spark.createDataFrame([], source.schema)
-        return copy
-    merged = changed if copy is None else (
-        copy.join(changed.select(key), key, "left_anti").unionByName(changed))
+        return read_copy(spark, store, schema)
+
+    # Parts to rewrite: where the changed rows go, and where their keys were.
+    # Only keys and part names are read from the existing copy for this.
+    keys = changed.select(F.col(key).alias("_changed_key"))
+    old_homes = (_read_parts(spark, parts, schema).select(key, _PART)
+                 .join(keys, F.col(key) == F.col("_changed_key"), "left_semi")
+                 .select(_PART))
+    touched = {r[0] for r in changed.select(_PART).unionByName(old_homes).distinct().collect()}
+
+    kept = _read_parts(spark, {p: parts[p] for p in touched if p in parts}, schema)
+    merged = (kept.join(keys, F.col(key) == F.col("_changed_key"), "left_anti")
+              .unionByName(changed.select(*schema.fieldNames(), _PART)))
+    merged = materialize(merged, "merged")
+    written = {r[0] for r in merged.select(_PART).distinct().collect()}
     new_dir = new_version_dir(store, version + 1)
-    merged.write.parquet(new_dir)
-    commit(spark, store, version + 1, new_dir, {"high_water_micros": int(high)})
-    return spark.read.schema(source.schema).parquet(new_dir)
+    merged.write.partitionBy(_PART).parquet(new_dir)
+    for p in touched:
+        parts.pop(p, None)
+    parts.update({p: f"{new_dir}/{_PART}={p}" for p in written})
+    commit(spark, store, version + 1, new_dir,
+           {"high_water_micros": int(high), "parts": parts})
+    return read_copy(spark, store, schema)
 
 
 def orders_incremental_sync(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 import brute_force
 from mercato.plans import changes
+from mercato.sources.commits import commits
 from mercato.sources.tables import SCHEMAS, read_table, stream_table
 from mercato.streaming import jobs, order_batches, sync
 from mercato.streaming.publish import read_snapshot
@@ -125,13 +126,22 @@ def test_incremental_sync_upserts_latest_versions(spark, sf01):
     store = tempfile.mkdtemp(prefix="sync-")
     cut = orders.agg(F.percentile_approx("updated_at", 0.5)).first()[0]
     sync.sync_once(spark, orders.filter(F.col("updated_at") <= F.lit(cut)), store)
-    # Later changes: ten orders change status a day after the newest row.
+    # Later changes: ten orders change status a day after the newest row, and
+    # the even ones also move to another month (so their part changes).
     newest = orders.agg(F.max("updated_at")).first()[0]
     changed = (orders.orderBy("order_id").limit(10)
                .withColumn("status", F.lit("Cancelled"))
+               .withColumn("order_date", F.when(F.col("order_id") % 2 == 0,
+                                                F.lit(dt.date(2019, 6, 1)))
+                           .otherwise(F.col("order_date")))
                .withColumn("updated_at", F.lit(newest + dt.timedelta(days=1))))
     source = orders.unionByName(changed)
     copy = sync.sync_once(spark, source, store)
+    first, second = commits(spark, store)[:2]
+    rewritten = {p for p, path in second.info["parts"].items()
+                 if first.info["parts"].get(p) != path}
+    # Only the months holding the ten changed orders (before or after) are rewritten.
+    assert 0 < len(rewritten) <= 20 < len(second.info["parts"])
     again = sync.sync_once(spark, source, store)
     expected = normalize([tuple(r) for r in sync.newest_per_key(
         source, "order_id", "updated_at").collect()])
@@ -143,3 +153,5 @@ def test_incremental_sync_upserts_latest_versions(spark, sf01):
     assert copy.filter(F.col("status") == "Cancelled").join(
         changed.select("order_id"), "order_id", "left_semi").count() == 10
     assert SCHEMAS["shop_orders"].fieldNames() == copy.columns
+    moved = copy.filter(F.col("order_date") == dt.date(2019, 6, 1)).count()
+    assert moved == changed.filter(F.col("order_id") % 2 == 0).count() > 0
