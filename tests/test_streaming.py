@@ -137,11 +137,6 @@ def test_incremental_sync_upserts_latest_versions(spark, sf01):
                .withColumn("updated_at", F.lit(newest + dt.timedelta(days=1))))
     source = orders.unionByName(changed)
     copy = sync.sync_once(spark, source, store)
-    first, second = commits(spark, store)[:2]
-    rewritten = {p for p, path in second.info["parts"].items()
-                 if first.info["parts"].get(p) != path}
-    # Only the months holding the ten changed orders (before or after) are rewritten.
-    assert 0 < len(rewritten) <= 20 < len(second.info["parts"])
     again = sync.sync_once(spark, source, store)
     expected = normalize([tuple(r) for r in sync.newest_per_key(
         source, "order_id", "updated_at").collect()])
@@ -155,3 +150,22 @@ def test_incremental_sync_upserts_latest_versions(spark, sf01):
     assert SCHEMAS["shop_orders"].fieldNames() == copy.columns
     moved = copy.filter(F.col("order_date") == dt.date(2019, 6, 1)).count()
     assert moved == changed.filter(F.col("order_id") % 2 == 0).count() > 0
+
+
+def test_incremental_sync_rewrites_only_touched_months(spark, sf01):
+    orders = read_table(spark, sf01, "shop_orders")
+    store = tempfile.mkdtemp(prefix="sync-")
+    sync.sync_once(spark, orders, store)
+    newest = orders.agg(F.max("updated_at")).first()[0]
+    changed = (orders.orderBy("order_id").limit(10)
+               .withColumn("order_date", F.lit(dt.date(2019, 6, 1)))
+               .withColumn("updated_at", F.lit(newest + dt.timedelta(hours=1))))
+    sync.sync_once(spark, orders.unionByName(changed), store)
+    first, second = commits(spark, store)[:2]
+    rewritten = {p for p, path in second.info["parts"].items()
+                 if first.info["parts"].get(p) != path}
+    old_months = {r[0] for r in orders.orderBy("order_id").limit(10)
+                  .select(sync.month_part("order_date")).collect()}
+    # The new month of the moved orders, and the months they left; nothing else.
+    assert rewritten == ((old_months | {"2019-06"}) & set(second.info["parts"]))
+    assert len(second.info["parts"]) > len(rewritten)
