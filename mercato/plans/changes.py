@@ -188,9 +188,17 @@ def _staged_orders_view(batch_orders: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, store: str, table: str,
-              done: list[Commit] | None = None) -> list[str]:
-    """The folders of ``table`` in every committed version, oldest first."""
-    return [f"{c.path}/{table}" for c in (commits(spark, store) if done is None else done)]
+              done: list[Commit] | None = None, since_full: bool = False) -> list[str]:
+    """The folders of ``table`` in the committed versions, oldest first.
+
+    With ``since_full`` only from the newest version that holds the whole
+    table (the first commit, or a compaction) onwards.
+    """
+    done = commits(spark, store) if done is None else done
+    if since_full:
+        start = max((i for i, c in enumerate(done) if c.info.get("full")), default=0)
+        done = done[start:]
+    return [f"{c.path}/{table}" for c in done]
 
 
 def committed_state(spark: SparkSession, store: str, base: ShopState
@@ -207,10 +215,10 @@ def committed_state(spark: SparkSession, store: str, base: ShopState
         return 0, base, None
     latest = done[-1]
     state = ShopState(
-        spark.read.schema(base.orders.schema).parquet(*_versions(spark, store, "shop_orders",
-                                                                 done)),
+        spark.read.schema(base.orders.schema).parquet(
+            *_versions(spark, store, "shop_orders", done, since_full=True)),
         spark.read.schema(base.items.schema).parquet(
-            *_versions(spark, store, "shop_order_items", done)),
+            *_versions(spark, store, "shop_order_items", done, since_full=True)),
         spark.read.schema(base.products.schema).parquet(f"{latest.path}/shop_products"))
     return latest.version, state, latest.info["last_batch"]
 
@@ -259,10 +267,32 @@ def apply_order_batches(spark: SparkSession, batch_orders: DataFrame, batch_item
         after.products.write.parquet(f"{new_dir}/shop_products")
         summary.write.parquet(f"{new_dir}/decisions")
         violations.write.parquet(f"{new_dir}/violations")
-        commit(spark, store, version + 1, new_dir, {"last_batch": int(bound)})
+        commit(spark, store, version + 1, new_dir,
+               {"last_batch": int(bound), "full": version == 0})
     return read_decisions(spark, store, DECISION_COLUMNS)
 
 
+def compact_order_store(spark: SparkSession, store: str, base: ShopState) -> None:
+    """Rewrite the appended orders and lines of ``store`` as one full version.
+
+    Each commit appends its rows as a new folder, so readers of a long-lived
+    store open many small folders; compaction writes the current tables whole
+    as a new version marked full, and later reads start there. Decisions and
+    violations of earlier versions stay where they are.
+    """
+    version, state, last = committed_state(spark, store, base)
+    if not version:
+        return
+    new_dir = new_version_dir(store, version + 1)
+    state.orders.write.parquet(f"{new_dir}/shop_orders")
+    state.items.write.parquet(f"{new_dir}/shop_order_items")
+    state.products.write.parquet(f"{new_dir}/shop_products")
+    spark.createDataFrame([], DECISION_COLUMNS).write.parquet(f"{new_dir}/decisions")
+    spark.createDataFrame([], "batch_no bigint, rule string, row_key string").write.parquet(
+        f"{new_dir}/violations")
+    commit(spark, store, version + 1, new_dir, {"last_batch": last, "full": True})
+
+
 def read_decisions(spark: SparkSession, store: str, schema: str) -> DataFrame:
     """Decisions of every committed version of ``store``."""
     dirs = _versions(spark, store, "decisions")
@@ -278,7 +308,7 @@ def committed_table(spark: SparkSession, store: str, table: str, appended: bool
     if not latest:
         raise FileNotFoundError(f"nothing committed in {store}")
     if appended:
-        return spark.read.parquet(*_versions(spark, store, table))
+        return spark.read.parquet(*_versions(spark, store, table, since_full=True))
     return spark.read.parquet(f"{latest.path}/{table}")
 
 
@@ -351,7 +381,7 @@ def insert_signups(spark: SparkSession, signups: DataFrame, customers: DataFrame
     if latest:
         version = latest.version
         state = spark.read.schema(customers.schema).parquet(
-            *_versions(spark, store, "shop_customers", done))
+            *_versions(spark, store, "shop_customers", done, since_full=True))
         pending = signups.filter(F.col("batch_no") > latest.info["last_batch"])
     else:
         version, state, pending = 0, customers, signups
@@ -363,7 +393,8 @@ def insert_signups(spark: SparkSession, signups: DataFrame, customers: DataFrame
         added.write.parquet(f"{new_dir}/shop_customers")
         summary.write.parquet(f"{new_dir}/decisions")
         failing.write.parquet(f"{new_dir}/failing_rows")
-        commit(spark, store, version + 1, new_dir, {"last_batch": int(bound)})
+        commit(spark, store, version + 1, new_dir,
+               {"last_batch": int(bound), "full": version == 0})
     return read_decisions(spark, store, SIGNUP_DECISION_COLUMNS)
 
 

@@ -60,6 +60,16 @@ def test_resume_in_small_commits_applies_nothing_twice(spark, odd):
     assert {r.product_id: r.stock_qty for r in products.collect()} == stock
     orders = changes.committed_table(spark, store, "shop_orders")
     assert orders.count() == orders.select("order_id").distinct().count()
+    before = sorted(tuple(r) for r in orders.collect())
+    changes.compact_order_store(spark, store, base)
+    after = changes.committed_table(spark, store, "shop_orders")
+    assert len(after.inputFiles()) < len(orders.inputFiles())
+    assert sorted(tuple(r) for r in after.collect()) == before
+    resumed = changes.apply_order_batches(spark, t["batch_orders"], t["batch_items"], base,
+                                          t["shop_customers"], store)
+    assert resumed.count() == len(want)
+    assert {r.product_id: r.stock_qty for r in changes.committed_table(
+        spark, store, "shop_products", appended=False).collect()} == stock
 
 
 def _state(spark):
