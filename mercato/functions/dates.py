@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def as_date(value: str | dt.date) -> dt.date:
+    """A date from a ``date`` or an ISO ``yyyy-mm-dd`` string."""
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(value)
 
 

@@ -10,6 +10,7 @@ _FLOATS = (T.DoubleType, T.FloatType)
 
 
 def is_float_type(dtype: T.DataType) -> bool:
+    """Whether NaN can occur in columns of this type."""
     return isinstance(dtype, _FLOATS)
 
 

@@ -54,6 +54,7 @@ def repeated_rows(df: DataFrame, cols: Sequence[str], out_col: str = "occurrence
 
 
 def not_null(df: DataFrame, table: str, key: str, col: str, rule: str) -> DataFrame:
+    """Rows where a required column is NULL."""
     return _shape(df.filter(F.col(col).isNull()), table, rule, "not_null", key)
 
 
@@ -90,6 +91,7 @@ def orphans(child: DataFrame, ref_col: str, parent: DataFrame, parent_key: str)
 
 def foreign_key(child: DataFrame, table: str, key: str, ref_col: str, parent: DataFrame,
                 parent_key: str, rule: str) -> DataFrame:
+    """Rows whose non-NULL reference has no parent row."""
     return _shape(orphans(child, ref_col, parent, parent_key), table, rule, "foreign_key", key)
 
 

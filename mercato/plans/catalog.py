@@ -38,6 +38,7 @@ CATALOG_COLUMNS = (
 
 
 def listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw listings feed, read with its declared schema."""
     return read_table(spark, tables_dir, "listings")
 
 
@@ -152,18 +153,22 @@ def unparsable_prices(raw: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def shape(raw: DataFrame) -> DataFrame:
+    """Row and column count of the raw feed."""
     return profiling.table_shape(raw)
 
 
 def column_info(raw: DataFrame) -> DataFrame:
+    """Column name, position, type and non-missing count of the raw feed."""
     return profiling.column_info(raw)
 
 
 def missing_report(raw: DataFrame) -> DataFrame:
+    """Missing counts and percentages per column of the raw feed."""
     return profiling.missing_report(raw)
 
 
 def total_missing(raw: DataFrame) -> DataFrame:
+    """Missing cells of the raw feed."""
     return profiling.total_missing(raw)
 
 
@@ -178,7 +183,8 @@ def describe_numeric(raw: DataFrame) -> DataFrame:
 def catalog_candidates(raw: DataFrame) -> DataFrame:
     """Rows the catalog deduplicates: parsable prices (as integers), sparse columns
     dropped, NaN as NULL, missing seller fields and discount filled."""
-    parsed = nan_as_null(raw).withColumn("final_price", truncate_to_long(parse_price("final_price")))
+    parsed = nan_as_null(raw).withColumn("final_price",
+                                         truncate_to_long(parse_price("final_price")))
     kept = cleaning.drop_columns(parsed.filter(F.col("final_price").isNotNull()), CATALOG_DROPPED)
     return cleaning.fill_defaults(kept, CATALOG_FILLS)
 
@@ -277,74 +283,92 @@ def export_catalog(raw: DataFrame, out_dir: str) -> CatalogExport:
 # ---------------------------------------------------------------- entry points
 
 def high_rated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records rated 4.0 or better."""
     return high_rated(listings(spark, tables_dir))
 
 
 def budget_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records priced below the feed's mean initial price."""
     return below_average_price(listings(spark, tables_dir))
 
 
 def best_deal_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records rated 4.0 or better and discounted 50% or more."""
     return best_deals(listings(spark, tables_dir))
 
 
 def listings_in_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records with an initial price from 500 to 1500."""
     return in_price_range(listings(spark, tables_dir))
 
 
 def listing_category_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Categories numbered by first appearance in the feed."""
     return category_ordinals(listings(spark, tables_dir))
 
 
 def listings_by_category_ordinals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed records of the categories picked by ordinal (default picks 1 and 3)."""
     return by_category_ordinals(listings(spark, tables_dir))
 
 
 def listings_head_and_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first and last five records of the feed."""
     return head_and_tail(listings(spark, tables_dir))
 
 
 def top_listing_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent categories of the feed."""
     return top_categories(listings(spark, tables_dir))
 
 
 def approx_listing_price_quartiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate quartiles of the initial price over the whole feed."""
     return listing_price_quartiles(listings(spark, tables_dir))
 
 
 def parse_final_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every record's price text as a number and as its integer truncation."""
     return parsed_prices(listings(spark, tables_dir))
 
 
 def listings_unparsable_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records whose price text cannot be read: the catalog's quarantine."""
     return unparsable_prices(listings(spark, tables_dir))
 
 
 def listings_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row and column count of the feed."""
     return shape(listings(spark, tables_dir))
 
 
 def listings_column_info(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name, position, type and non-missing count of every feed column."""
     return column_info(listings(spark, tables_dir))
 
 
 def listings_missing_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Feed columns with missing values, most missing first."""
     return missing_report(listings(spark, tables_dir))
 
 
 def listings_total_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of missing cells in the feed."""
     return total_missing(listings(spark, tables_dir))
 
 
 def listings_describe_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summary statistics of the numeric feed columns and the parsed price."""
     return describe_numeric(listings(spark, tables_dir))
 
 
 def listings_duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact and product duplicates among the records the catalog deduplicates."""
     return duplicate_report(listings(spark, tables_dir))
 
 
 def inconsistent_listing_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog products whose price ignores the discount, with the repair."""
     return inconsistent_prices(listings(spark, tables_dir))
 
 
@@ -355,12 +379,15 @@ def catalog_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def catalog_total_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total savings over the cleaned catalog."""
     return total_savings(clean_catalog(listings(spark, tables_dir)))
 
 
 def catalog_price_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products, mean price and mean savings per price tier of the catalog."""
     return tier_summary(clean_catalog(listings(spark, tables_dir), write_kept=True))
 
 
 def seller_catalog_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per seller: products, ratings, discounts, savings and luxury products."""
     return seller_summary(clean_catalog(listings(spark, tables_dir), write_kept=True))

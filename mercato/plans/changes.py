@@ -4,9 +4,9 @@ Staged rows carry a ``batch_no``; batches apply in ascending order, each all or
 nothing against the state the earlier accepted batches left. The jobs keep
 their results in a *store* folder: every run writes a new version of the
 tables with the decisions and violations into a fresh folder, then commits it
-with a marker naming that folder and the last decided batch. A restart reads the newest committed version
-and continues after that batch, so no batch is applied twice and a run
-stopped half-way leaves nothing visible.
+with a marker naming that folder and the last decided batch. A restart reads
+the newest committed version and continues after that batch, so no batch is
+applied twice and a run stopped half-way leaves nothing visible.
 """
 
 from __future__ import annotations

@@ -168,26 +168,32 @@ def orphan_cascade(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
 # ---------------------------------------------------------------- entry points
 
 def shop_integrity_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check every declared rule of the shop, write clean and quarantine tables."""
     return audit(shop_tables(spark, tables_dir), new_run_dir(spark, "shop_integrity_audit"))
 
 
 def not_null_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with NULL in a required column."""
     return find_not_null(shop_tables(spark, tables_dir))
 
 
 def primary_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose key is NULL or repeated."""
     return find_primary_key(shop_tables(spark, tables_dir))
 
 
 def email_unique_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers sharing their exact email text with another customer."""
     return find_email_repeats(read_table(spark, tables_dir, "shop_customers"))
 
 
 def price_check_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products with a zero or negative price."""
     return find_price_check(read_table(spark, tables_dir, "shop_products"))
 
 
 def foreign_key_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and lines referencing a missing customer, order or product."""
     return find_foreign_key(shop_tables(spark, tables_dir))
 
 

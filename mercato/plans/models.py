@@ -139,5 +139,6 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
 
 
 def monthly_sales_forecast(spark: SparkSession, tables_dir: str, horizon: int = 6) -> DataFrame:
+    """Six months of seasonal sales forecasts per region."""
     lines = read_table(spark, tables_dir, "retail_lines")
     return seasonal_forecast(monthly_region_sales(lines), horizon)

@@ -24,6 +24,7 @@ class LoadCheckError(ValueError):
 
 
 def retail_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sales lines, read with their declared schema."""
     return read_table(spark, tables_dir, "retail_lines")
 
 
@@ -260,30 +261,37 @@ def shipping_delay(lines: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def category_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, sales and profit per category and month."""
     return category_monthly(retail_lines(spark, tables_dir))
 
 
 def discount_band_profitability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, profit and loss-making lines per discount value."""
     return discount_bands(retail_lines(spark, tables_dir))
 
 
 def region_category_profit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, profit and margin per region and category."""
     return region_category(retail_lines(spark, tables_dir))
 
 
 def repeated_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines repeating an earlier line's content, with the first row_id."""
     return repeated_lines(retail_lines(spark, tables_dir))
 
 
 def customer_name_namesakes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer names shared by several customer ids."""
     return namesakes(retail_lines(spark, tables_dir))
 
 
 def late_arriving_sales_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines ordered more than 30 days before an earlier arrival's order date."""
     return late_lines(retail_lines(spark, tables_dir))
 
 
 def sales_load_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load profile of the sales lines; fails unless row_id is a key."""
     return checked_load(retail_lines(spark, tables_dir))
 
 
@@ -295,11 +303,13 @@ def sales_key_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def distinct_products_region_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct products sold in the West region's Technology category."""
     return distinct_where(retail_lines(spark, tables_dir), "product_name",
                           region="West", category="Technology")
 
 
 def high_sales_loss_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines with above-mean sales that lost money."""
     return high_sales_losses(retail_lines(spark, tables_dir))
 
 
@@ -317,36 +327,45 @@ def distinct_customers_state_category(spark: SparkSession, tables_dir: str,
 
 
 def lines_in_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines ordered in January 2024."""
     return in_date_range(retail_lines(spark, tables_dir))
 
 
 def high_discount_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines discounted above 25%."""
     return discounted_above(retail_lines(spark, tables_dir))
 
 
 def monthly_sales_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and sales per month, ranked in date order."""
     return monthly_trend(retail_lines(spark, tables_dir))
 
 
 def top_customers_by_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customer names with the largest sales."""
     return top_customers(retail_lines(spark, tables_dir))
 
 
 def multi_line_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order ids on more than one line."""
     return multi_line(retail_lines(spark, tables_dir))
 
 
 def approx_distinct_customers_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and estimated distinct customers per month."""
     return approx_monthly_customers(retail_lines(spark, tables_dir))
 
 
 def approx_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and estimated distinct counts of the candidate keys."""
     return approx_keys(retail_lines(spark, tables_dir))
 
 
 def exact_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count and exact distinct counts of the candidate keys."""
     return exact_keys(retail_lines(spark, tables_dir))
 
 
 def shipping_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines and days from order to shipping per ship mode."""
     return shipping_delay(retail_lines(spark, tables_dir))

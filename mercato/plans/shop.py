@@ -52,6 +52,7 @@ def orders_in_status(orders: DataFrame, status: str = "Delivered") -> DataFrame:
 
 def products_in_category_above(products: DataFrame, category: str = "Electronics",
                                min_price: float = 2000) -> DataFrame:
+    """Products of one category (exact text) priced above a bound."""
     return products.filter((F.col("category") == F.lit(category))
                            & (F.col("unit_price") > F.lit(min_price)))
 
@@ -96,6 +97,7 @@ def category_average(products: DataFrame) -> DataFrame:
 
 
 def category_range(products: DataFrame) -> DataFrame:
+    """Cheapest and dearest non-NULL unit price per category."""
     return products.groupBy("category").agg(F.min("unit_price").alias("cheapest"),
                                             F.max("unit_price").alias("most_expensive"))
 
@@ -247,8 +249,8 @@ def stock_shortfall(products: DataFrame, orders: DataFrame, items: DataFrame) ->
     pending = lines_of_orders_in_status(items, orders, "Pending").groupBy("product_id").agg(
         F.sum("quantity").alias("pending_qty"))
     joined = products.select("product_id", "stock_qty").join(pending, "product_id")
-    short = joined.filter((F.col("pending_qty") > 0)
-                          & (F.col("stock_qty").isNull() | (F.col("stock_qty") < F.col("pending_qty"))))
+    uncovered = F.col("stock_qty").isNull() | (F.col("stock_qty") < F.col("pending_qty"))
+    short = joined.filter((F.col("pending_qty") > 0) & uncovered)
     return short.select("product_id", "stock_qty", F.col("pending_qty").cast("long"),
                         (F.col("pending_qty") - F.col("stock_qty")).cast("long").alias("shortfall"))
 
@@ -280,22 +282,27 @@ def variant_groups(column_name: str, values: DataFrame, col: str) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def shop_customers_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The customer table as stored."""
     return _t(spark, tables_dir, "shop_customers")
 
 
 def customer_names_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names and cities of all customers."""
     return _t(spark, tables_dir, "shop_customers").select("first_name", "last_name", "city")
 
 
 def distinct_product_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct product categories."""
     return _t(spark, tables_dir, "shop_products").select("category").distinct()
 
 
 def delivered_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose status is exactly Delivered."""
     return orders_in_status(_t(spark, tables_dir, "shop_orders"))
 
 
 def category_price_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Electronics products priced above 2000."""
     return products_in_category_above(_t(spark, tables_dir, "shop_products"))
 
 
@@ -311,10 +318,12 @@ def customers_joined_year_state(spark: SparkSession, tables_dir: str, year: int
 
 
 def customers_joined_half_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who joined in 2024, as a half-open date range."""
     return customers_joined_between(_t(spark, tables_dir, "shop_customers"))
 
 
 def orders_window_not_cancelled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of 10-25 August 2024 that are not Cancelled."""
     return orders_in_window_excluding(_t(spark, tables_dir, "shop_orders"))
 
 
@@ -327,92 +336,110 @@ def orders_date_clustered(spark: SparkSession, tables_dir: str, lo: str = "2024-
 
 
 def count_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of orders."""
     return _t(spark, tables_dir, "shop_orders").agg(F.count(F.lit(1)).alias("total_orders"))
 
 
 def delivered_revenue(spark: SparkSession, tables_dir: str, status: str = "Delivered"
                       ) -> DataFrame:
+    """Exact revenue of the orders in one status (Delivered)."""
     orders = orders_in_status(_t(spark, tables_dir, "shop_orders"), status)
     return orders.agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"))
 
 
 def category_avg_price(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean unit price per product category."""
     return category_average(_t(spark, tables_dir, "shop_products"))
 
 
 def revenue_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders and revenue per status, ranked by revenue."""
     return status_revenue(_t(spark, tables_dir, "shop_orders"))
 
 
 def category_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cheapest and dearest unit price per category."""
     return category_range(_t(spark, tables_dir, "shop_products"))
 
 
 def categories_avg_price_above(spark: SparkSession, tables_dir: str, bound: float = 2000
                                ) -> DataFrame:
+    """Categories whose mean unit price exceeds a bound (2000)."""
     return category_average(_t(spark, tables_dir, "shop_products")).filter(
         F.col("avg_price") > bound)
 
 
 def orders_with_customer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders of known customers with the customer's name."""
     return orders_with_names(_t(spark, tables_dir, "shop_orders"),
                              _t(spark, tables_dir, "shop_customers"))
 
 
 def customers_left_join_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every customer with its orders, or one empty row."""
     return customers_with_orders(_t(spark, tables_dir, "shop_customers"),
                                  _t(spark, tables_dir, "shop_orders"))
 
 
 def order_lines_with_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines of known orders and products with the product name."""
     return lines_with_products(_t(spark, tables_dir, "shop_order_items"),
                                _t(spark, tables_dir, "shop_orders"),
                                _t(spark, tables_dir, "shop_products"))
 
 
 def orders_right_join_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order with its customer's name where known."""
     return orders_with_optional_names(_t(spark, tables_dir, "shop_orders"),
                                       _t(spark, tables_dir, "shop_customers"))
 
 
 def customers_full_join_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matched customer-order pairs and the unmatched rows of both sides."""
     return customers_orders_audit(_t(spark, tables_dir, "shop_customers"),
                                   _t(spark, tables_dir, "shop_orders"))
 
 
 def product_fixed_price_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products in fixed price tiers (below 1000, up to 3000, above)."""
     products = _t(spark, tables_dir, "shop_products")
     return tier_by_threshold(products, "unit_price").select(
         "product_id", "product_name", "unit_price", "price_tier")
 
 
 def delivered_split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delivered and not-delivered order counts."""
     return delivered_split(_t(spark, tables_dir, "shop_orders"))
 
 
 def customer_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: orders, delivered revenue, first and last order dates."""
     return customer_summary(_t(spark, tables_dir, "shop_customers"),
                             _t(spark, tables_dir, "shop_orders"))
 
 
 def product_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per product: units and exact revenue over delivered orders."""
     return product_sales(_t(spark, tables_dir, "shop_products"),
                          _t(spark, tables_dir, "shop_orders"),
                          _t(spark, tables_dir, "shop_order_items"))
 
 
 def order_total_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's stated total against the exact sum of its lines."""
     return reconcile_totals(_t(spark, tables_dir, "shop_orders"),
                             _t(spark, tables_dir, "shop_order_items"))
 
 
 def stock_shortfall_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products whose stock cannot cover their pending orders."""
     return stock_shortfall(_t(spark, tables_dir, "shop_products"),
                            _t(spark, tables_dir, "shop_orders"),
                            _t(spark, tables_dir, "shop_order_items"))
 
 
 def email_duplicates_ignoring_case_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers whose email matches another's ignoring case and outer spaces."""
     return email_duplicates_ignoring_case(_t(spark, tables_dir, "shop_customers"))
 
 

@@ -47,6 +47,7 @@ def keep_monthly_sales(lines_stream: DataFrame, store: str, checkpoint: str) ->
 
 
 def stream_monthly_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the sales lines and keep the monthly figures published."""
     run = new_run_dir(spark, "stream_monthly_sales")
     keep_monthly_sales(stream_table(spark, tables_dir, "retail_lines"), f"{run}/result",
                        f"{run}/checkpoint")
@@ -63,10 +64,12 @@ def daily_intake(staged_orders: DataFrame) -> DataFrame:
 
 
 def keep_daily_intake(orders_stream: DataFrame, store: str, checkpoint: str) -> None:
+    """Keep the per-date intake current; each batch publishes the full table."""
     run_to_end(daily_intake(orders_stream), store, checkpoint, "complete")
 
 
 def stream_daily_order_intake(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the staged orders and keep per-date counts and values published."""
     run = new_run_dir(spark, "stream_daily_order_intake")
     keep_daily_intake(stream_table(spark, tables_dir, "batch_orders"), f"{run}/result",
                       f"{run}/checkpoint")
@@ -102,6 +105,7 @@ def read_first_seen(spark: SparkSession, store: str) -> DataFrame:
 
 
 def stream_listings_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed and keep each product's first record published."""
     run = new_run_dir(spark, "stream_listings_first_seen")
     keep_first_seen(stream_table(spark, tables_dir, "listings"), f"{run}/result",
                     f"{run}/checkpoint")

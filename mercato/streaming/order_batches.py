@@ -114,6 +114,7 @@ def keep_order_batches(spark: SparkSession, orders_stream: DataFrame, items_stre
 
 
 def stream_apply_order_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the staged orders and lines and apply each batch as it completes."""
     t = {n: read_table(spark, tables_dir, n) for n in (
         "shop_orders", "shop_order_items", "shop_products", "shop_customers")}
     base = ShopState(t["shop_orders"], t["shop_order_items"], t["shop_products"])
