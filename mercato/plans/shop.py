@@ -328,10 +328,15 @@ def orders_window_not_cancelled(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def orders_date_clustered(spark: SparkSession, tables_dir: str, lo: str = "2024-01-01",
-                          hi: str = "2024-01-31", num_files: int = 8) -> DataFrame:
-    """Write a date-clustered copy of the orders, then read one date range from it."""
+                          hi: str = "2024-01-31", num_files: int | None = None) -> DataFrame:
+    """Write a date-clustered copy of the orders, then read one date range from it.
+
+    The copy is cut into ``num_files`` date ranges (by default one per shuffle
+    partition of the session) inside month folders.
+    """
     out = new_run_dir(spark, "orders_date_clustered")
-    write_date_clustered(_t(spark, tables_dir, "shop_orders"), "order_date", out, num_files)
+    files = num_files or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    write_date_clustered(_t(spark, tables_dir, "shop_orders"), "order_date", out, files)
     return read_date_range(spark, out, SCHEMAS["shop_orders"], "order_date", lo, hi)
 
 
