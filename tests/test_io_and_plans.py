@@ -92,3 +92,17 @@ def test_no_python_functions_in_row_paths(spark, sf01):
 def test_dedup_combines_before_the_shuffle(spark, sf01):
     plan = _plan(catalog.deduplicated_catalog(catalog.listings(spark, sf01)))
     assert plan.count("Aggregate") >= 2 and "partial_min" in plan
+
+
+def test_whole_feed_round_trips_through_csv(spark, odd):
+    raw = read_table(spark, odd, "listings")
+    out = tempfile.mkdtemp(prefix="feed-csv-") + "/listings"
+    write_csv(raw, out)
+    back = read_csv(spark, out, SCHEMAS["listings"], missing_tokens=())
+    key = [F.col(c).cast("string") for c in raw.columns]
+    assert back.count() == raw.count()
+    assert back.select(*key).exceptAll(raw.select(*key)).count() == 0
+    assert raw.select(*key).exceptAll(back.select(*key)).count() == 0
+    from_csv = catalog.clean_catalog(back).select(F.sum("savings_amount"), F.count(F.lit(1)))
+    from_parquet = catalog.clean_catalog(raw).select(F.sum("savings_amount"), F.count(F.lit(1)))
+    assert from_csv.first() == from_parquet.first()
