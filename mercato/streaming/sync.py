@@ -15,7 +15,7 @@ again, so nothing is lost or duplicated.
 
 from __future__ import annotations
 
-from functools import reduce
+import re
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +42,17 @@ def newest_per_key(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
                          ).select(*rows.columns)
 
 
-def _read_parts(spark: SparkSession, parts: dict[str, str], schema) -> DataFrame:
-    """The given parts as one frame, each row tagged with its part name."""
-    frames = [spark.read.schema(schema).parquet(path).withColumn(_PART, F.lit(name))
-              for name, path in sorted(parts.items())]
-    if not frames:
+def _read_parts(spark: SparkSession, parts: dict[str, str], schema, date_col: str
+                ) -> DataFrame:
+    """The given parts in one scan, each row tagged with its part name.
+
+    Every stored row lives in the part of its own date, so the name is
+    recomputed from the row rather than carried per folder.
+    """
+    if not parts:
         return spark.createDataFrame([], schema).withColumn(_PART, F.lit(None).cast("string"))
-    return reduce(DataFrame.unionByName, frames)
+    rows = spark.read.schema(schema).parquet(*[parts[p] for p in sorted(parts)])
+    return rows.withColumn(_PART, month_part(date_col))
 
 
 def read_copy(spark: SparkSession, store: str, schema) -> DataFrame:
@@ -80,18 +84,20 @@ def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "or
     # Parts to rewrite: where the changed rows go, and where their keys were.
     # Only keys and part names are read from the existing copy for this.
     keys = changed.select(F.col(key).alias("_changed_key"))
-    old_homes = (_read_parts(spark, parts, schema).select(key, _PART)
+    old_homes = (_read_parts(spark, parts, schema, date_col).select(key, _PART)
                  .join(keys, F.col(key) == F.col("_changed_key"), "left_semi")
                  .select(_PART))
     touched = {r[0] for r in changed.select(_PART).unionByName(old_homes).distinct().collect()}
 
-    kept = _read_parts(spark, {p: parts[p] for p in touched if p in parts}, schema)
+    kept = _read_parts(spark, {p: parts[p] for p in touched if p in parts}, schema, date_col)
     merged = (kept.join(keys, F.col(key) == F.col("_changed_key"), "left_anti")
               .unionByName(changed.select(*schema.fieldNames(), _PART)))
-    merged = materialize(merged, "merged")
-    written = {r[0] for r in merged.select(_PART).distinct().collect()}
     new_dir = new_version_dir(store, version + 1)
     merged.write.partitionBy(_PART).parquet(new_dir)
+    # The month folders written, from the file listing (a month whose rows all
+    # moved away has none).
+    written = {re.search(rf"/{_PART}=([^/]+)/", f).group(1)
+               for f in spark.read.parquet(new_dir).inputFiles()}
     for p in touched:
         parts.pop(p, None)
     parts.update({p: f"{new_dir}/{_PART}={p}" for p in written})
