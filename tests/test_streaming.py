@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 import brute_force
 from mercato.plans import changes
 from mercato.sources.commits import commits
-from mercato.sources.tables import SCHEMAS, read_table, stream_table
+from mercato.sources.tables import SCHEMAS, read_table, stream_folder, stream_table
 from mercato.streaming import jobs, order_batches, sync
 from mercato.streaming.publish import read_snapshot
 from oracle import assert_matches, duckdb_rows, normalize
@@ -169,3 +169,22 @@ def test_incremental_sync_rewrites_only_touched_months(spark, sf01):
     # The new month of the moved orders, and the months they left; nothing else.
     assert rewritten == ((old_months | {"2019-06"}) & set(second.info["parts"]))
     assert len(second.info["parts"]) > len(rewritten)
+
+
+def test_stream_folder_reads_spark_written_parts(spark, sf01):
+    landing = tempfile.mkdtemp(prefix="landing-") + "/retail_lines"
+    lines = read_table(spark, sf01, "retail_lines")
+    middle = lines.agg(F.max("row_id")).first()[0] // 2
+    lines.filter(F.col("row_id") <= middle).write.parquet(landing)
+    run = tempfile.mkdtemp(prefix="run-")
+    jobs.keep_monthly_sales(stream_folder(spark, landing, "retail_lines"), f"{run}/result",
+                            f"{run}/checkpoint")
+    lines.filter(F.col("row_id") > middle).write.mode("append").parquet(landing)
+    jobs.keep_monthly_sales(stream_folder(spark, landing, "retail_lines"), f"{run}/result",
+                            f"{run}/checkpoint")
+    result = read_snapshot(spark, f"{run}/result", jobs.MONTHLY_SALES_COLUMNS)
+    assert_matches(result, sf01, """
+        SELECT CAST(year(order_date) AS INTEGER) AS order_year,
+               CAST(month(order_date) AS INTEGER) AS order_month,
+               count(*) AS order_count, sum(sales) AS total_sales
+        FROM retail_lines GROUP BY ALL""")
