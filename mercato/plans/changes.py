@@ -350,9 +350,10 @@ def decide_signups(signups: DataFrame, customers: DataFrame,
               .unionByName(rows.filter(F.col("email").isNotNull())
                            .select("batch_no", "_row", F.concat(F.lit("e:"), "email").alias("key"),
                                    F.lit("email_taken").alias("rule"))))
-    empty_needs = claims.select("batch_no", "key").limit(0)
+    # Sign-ups need nothing from earlier batches; only their claims link them.
+    no_needs = rows.sparkSession.createDataFrame([], "batch_no bigint, key string")
     static = materialize(static, "static")
-    decisions = materialize(resolve_in_order(_static(batches, static), claims, empty_needs),
+    decisions = materialize(resolve_in_order(_static(batches, static), claims, no_needs),
                             "decisions")
     owned = owners(claims, decisions)
     taken = (claims.join(owned, "key").filter(F.col("owner_batch") < F.col("batch_no"))
