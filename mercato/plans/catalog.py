@@ -242,6 +242,11 @@ def seller_summary(catalog: DataFrame) -> DataFrame:
         F.count_if(F.col("price_tier") == "Luxury").alias("luxury_products"))
 
 
+def repeated_records(raw: DataFrame) -> DataFrame:
+    """Feed records repeating an earlier record exactly apart from ``row_pos``."""
+    return cleaning.earlier_repeats(raw, "row_pos", "first_row_pos")
+
+
 def tier_summary(catalog: DataFrame) -> DataFrame:
     """Per mean-relative price tier (NULL for unpriced products): products and averages."""
     return catalog.groupBy("price_tier").agg(
@@ -383,6 +388,11 @@ def catalog_total_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return total_savings(clean_catalog(listings(spark, tables_dir)))
 
 
+def repeated_listing_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw feed records that repeat an earlier record, with the first row_pos."""
+    return repeated_records(listings(spark, tables_dir))
+
+
 def catalog_price_tiers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products, mean price and mean savings per price tier of the catalog."""
     return tier_summary(clean_catalog(listings(spark, tables_dir), write_kept=True))

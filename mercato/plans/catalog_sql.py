@@ -201,3 +201,12 @@ CATALOG_PRICE_TIERS_SQL = f"""{_CATALOG}
 SELECT price_tier, count(*) AS products, avg(initial_price) AS avg_initial_price,
        avg(savings_amount) AS avg_savings
 FROM catalog GROUP BY price_tier"""
+
+REPEATED_LISTING_RECORDS_SQL = """
+SELECT row_pos, first_row_pos FROM (
+  SELECT row_pos, min(row_pos) OVER (
+      PARTITION BY product_id, title, category, rating, initial_price, discount, final_price,
+                   seller_name, seller_information, variations, videos, what_customers_said)
+      AS first_row_pos
+  FROM listings)
+WHERE row_pos > first_row_pos"""

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import closed_range
-from mercato.operators import profiling
+from mercato.operators import cleaning, profiling
 from mercato.operators.ordering import prior_running_max, rank_small, top_k
 from mercato.session import new_run_dir
 from mercato.sources.tables import read_table
@@ -131,22 +131,8 @@ def discounted_above(lines: DataFrame, min_discount: float = 0.25) -> DataFrame:
 # ---------------------------------------------------------------- data quality
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """Lines repeating an earlier line's content (every column but ``row_id``).
-
-    The lowest ``row_id`` and the count per content come from a partial
-    aggregation; only contents held by several lines are kept, and the lines
-    are joined back to those on the content with NULL-safe equality. That side
-    is usually small enough for adaptive execution to broadcast it; a content
-    repeated by a large share of the lines is still a single row there.
-    """
-    content = [c for c in lines.columns if c != "row_id"]
-    firsts = (lines.groupBy(*content).agg(F.min("row_id").alias("first_row_id"),
-                                          F.count(F.lit(1)).alias("_copies"))
-              .filter(F.col("_copies") > 1))
-    cond = [lines[c].eqNullSafe(firsts[c]) for c in content]
-    joined = lines.join(firsts, cond, "inner")
-    return (joined.filter(lines["row_id"] > firsts["first_row_id"])
-            .select(lines["row_id"], firsts["first_row_id"]))
+    """Lines repeating an earlier line's content (every column but ``row_id``)."""
+    return cleaning.earlier_repeats(lines, "row_id", "first_row_id")
 
 
 def late_lines(lines: DataFrame, lag_days: int = 30) -> DataFrame:
