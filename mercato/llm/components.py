@@ -1,0 +1,35 @@
+"""Connected components of a graph of any size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from mercato.session import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Name every linked node after the least node it can reach.
+
+    ``links`` has integer columns a and b; the result has node and component,
+    without nodes that have no links. Each step hangs a node's neighbours on
+    the least of them, first the greater ones and then the smaller ones, which
+    at least halves long chains, until every component is a star around its
+    least node. Steps are written out, so a lost executor costs one step.
+    """
+    stars = materialize(links.where(F.col("a") != F.col("b"))
+                        .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                        .distinct(), "links")
+    before = None
+    while (mark := stars.agg(F.count("a"), F.bit_xor(F.xxhash64("a", "b"))).first()) != before:
+        before = mark
+        both = stars.union(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("least"))
+        greater = (both.where(F.col("b") > F.col("a")).join(least, "a")
+                   .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+        lowest = greater.groupBy("a").agg(F.min("b").alias("least"))
+        smaller = (greater.join(lowest, "a").where(F.col("b") != F.col("least"))
+                   .select(F.col("b").alias("a"), F.col("least").alias("b")))
+        stars = materialize(smaller.union(lowest).distinct(), "links")
+    return (stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
+            .union(stars.select("b", "b").distinct()))
