@@ -7,6 +7,19 @@ from collections.abc import Callable
 import numpy as np
 
 
+class _Numbers(dict):
+    """Numbers words in the order in which they are first looked up."""
+
+    def __init__(self):
+        super().__init__({None: 0})  # None ends a text
+        self.new: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.new.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordTable:
     """Remembers the ids of words, for tokenizers that never join characters across words.
 
@@ -16,19 +29,19 @@ class WordTable:
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int],
-                 limit: int = 16_000_000):
+                 limit: int = 12_000_000):
         self.encode_words, self.end, self.limit = encode_words, end, limit
         self.reset()
 
     def reset(self) -> None:
-        self.known: dict[str | None, int] = {None: 0}  # None ends a text
+        self.known = _Numbers()
         self.flat = np.array(self.end, dtype=np.uint32)
         self.first, self.count = np.array([0]), np.array([len(self.end)])
         self.chars = 0
 
-    def learn(self, words: list[str]) -> None:
+    def learn_new(self) -> None:
+        words, self.known.new = self.known.new, []
         found = self.encode_words(words)
-        self.known.update(zip(words, range(len(self.known), len(self.known) + len(words))))
         count = np.fromiter(map(len, found), np.int64, len(found))
         self.first = np.concatenate([self.first, len(self.flat) + np.cumsum(count) - count])
         self.count = np.concatenate([self.count, count])
@@ -45,9 +58,9 @@ class WordTable:
             words += text
             words.append(None)
             ends.append(len(words))
-        if new := [w for w in dict.fromkeys(words) if w not in self.known]:
-            self.learn(new)
         index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        if self.known.new:
+            self.learn_new()
         count = self.count[index]
         upto = np.cumsum(count)
         ids = self.flat[np.repeat(self.first[index] - upto + count, count) + np.arange(upto[-1])]
