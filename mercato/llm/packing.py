@@ -40,7 +40,9 @@ def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
     def encode_words(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        # A few at a time, because an encoding holds far more than the ids.
+        return [e.ids for i in range(0, len(words), 4000)
+                for e in tokenizer.encode_batch_fast(words[i:i + 4000], add_special_tokens=False)]
 
     return WordTable(encode_words, [end_id]), max(tokenizer.get_vocab_size(), end_id + 1)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -10,13 +10,13 @@ import numpy as np
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
 
-    def __init__(self):
-        super().__init__({None: 0})  # None ends a text
+    def __init__(self, words: list[str | None]):
+        super().__init__(zip(words, range(len(words))))
         self.new: list[str] = []
 
     def __missing__(self, word: str) -> int:
         self.new.append(word)
-        self[word] = number = len(self)
+        number = self[word] = len(self)
         return number
 
 
@@ -24,34 +24,34 @@ class WordTable:
     """Remembers the ids of words, for tokenizers that never join characters across words.
 
     ``encode_words`` gives the ids of each of a list of words. Words met before
-    are looked up; the table starts afresh when it has grown past ``limit``
-    characters, so its size is bounded however many texts pass.
+    are looked up. When the table has grown to ``limit`` words, the quarter that
+    was used most stays, so its size is bounded however many texts pass.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int],
-                 limit: int = 12_000_000):
-        self.encode_words, self.end, self.limit = encode_words, end, limit
-        self.reset()
-
-    def reset(self) -> None:
-        self.known = _Numbers()
-        self.flat = np.array(self.end, dtype=np.uint32)
-        self.first, self.count = np.array([0]), np.array([len(self.end)])
-        self.chars = 0
-
-    def learn_new(self) -> None:
-        words, self.known.new = self.known.new, []
-        found = self.encode_words(words)
-        count = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = np.concatenate([self.first, len(self.flat) + np.cumsum(count) - count])
-        self.count = np.concatenate([self.count, count])
-        self.flat = np.concatenate([self.flat, np.fromiter((i for ids in found for i in ids), np.uint32)])
-        self.chars += sum(map(len, words))
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int], limit: int = 500_000):
+        self.encode_words, self.limit = encode_words, limit
+        self.known = _Numbers([None])  # None ends a text
+        self.flat, self.count = np.array(end, dtype=np.uint32), np.array([len(end)], dtype=np.int32)
+        self.uses = np.array([0])
+
+    def _learn(self) -> None:
+        found = self.encode_words(self.known.new)
+        self.known.new = []
+        self.count = np.r_[self.count, np.fromiter(map(len, found), np.int32, len(found))]
+        self.flat = np.r_[self.flat, np.fromiter((i for ids in found for i in ids), np.uint32)]
+        self.uses = np.r_[self.uses, np.zeros(len(found), np.int64)]
+
+    def _trim(self) -> None:
+        kept = np.zeros(len(self.uses), bool)
+        kept[np.argsort(-self.uses)[:self.limit // 4]] = kept[0] = True
+        self.known = _Numbers([word for word, stays in zip(self.known, kept) if stays])
+        self.flat = self.flat[np.repeat(kept, self.count)]
+        self.count, self.uses = self.count[kept], self.uses[kept]
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; texts are lists of words."""
-        if self.chars > self.limit:
-            self.reset()
+        if len(self.known) > self.limit:
+            self._trim()
         words: list[str | None] = []
         ends = []
         for text in texts:
@@ -60,14 +60,15 @@ class WordTable:
             ends.append(len(words))
         index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         if self.known.new:
-            self.learn_new()
-        count = self.count[index]
+            self._learn()
+        self.uses += np.bincount(index, minlength=len(self.uses))
+        first, count = np.cumsum(self.count) - self.count, self.count[index]
         upto = np.cumsum(count)
-        ids = self.flat[np.repeat(self.first[index] - upto + count, count) + np.arange(upto[-1])]
+        ids = self.flat[np.repeat(first[index] - upto + count, count) + np.arange(upto[-1])]
         return ids, np.diff(upto[np.array(ends) - 1], prepend=0)
 
 
-def text_batches(texts: list[str], chars: int = 2_000_000):
+def text_batches(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
     """Slices of whole texts with about so many characters each."""
     begin = size = 0
     for i, text in enumerate(texts):
