@@ -131,21 +131,23 @@ def report_secrets(docs: DataFrame) -> DataFrame:
 
 def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mask``; rows and other columns stay."""
-    secrets = (find_secrets(docs).where((F.size("base") > 0) | (F.size("linked") > 0))
-               .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-                       F.array_sort(F.concat("base", "linked")).alias("_spans")).distinct())
-    text = F.col("text")
+    found = (find_secrets(docs).where((F.size("base") > 0) | (F.size("linked") > 0))
+             .select("doc_id", "text_hash", F.array_sort(F.concat("base", "linked")).alias("spans")).distinct())
+    text = F.col("row.text")
 
     def cover(seen: Column, span: Column) -> Column:
         hidden = F.when(span["start"] >= seen["at"], F.concat(
             seen["text"], F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.lit(mask)))
         return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), hidden.otherwise(seen["text"]).alias("text"))
 
-    masked = F.aggregate("_spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
                          lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))))
-    same = docs["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == F.col("_hash"))
-    return (docs.join(secrets, same, "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(masked))
-            .select(*docs.columns))
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (
+        F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash"))
+    hidden = F.when(F.col("spans").isNull(), text).otherwise(masked)
+    return rows.join(found, same, "left").select(
+        *[(hidden if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
