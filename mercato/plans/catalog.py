@@ -19,8 +19,8 @@ from mercato.functions.prices import parse_price, truncate_to_long
 from mercato.operators import cleaning, profiling
 from mercato.operators.cleaning import price_ignores_discount, repaired_price
 from mercato.session import materialize, new_run_dir
-from mercato.sources.files import write_csv
-from mercato.sources.tables import read_table
+from mercato.sources.files import read_csv, write_csv
+from mercato.sources.tables import SCHEMAS, read_table
 
 # Placeholders for missing seller fields in the catalog.
 CATALOG_FILLS = {
@@ -56,7 +56,9 @@ def _listing_cols(df: DataFrame, with_rating: bool = False) -> DataFrame:
 
 def high_rated(raw: DataFrame, min_rating: float = 4.0) -> DataFrame:
     """Listings rated ``min_rating`` or better (NULL and NaN ratings never)."""
-    return (feed_view(raw).filter(F.col("rating") >= F.lit(min_rating))
+    # The first filter, on the stored column, reaches the scan; NaN passes it, the second drops it.
+    rated = raw.filter(F.col("rating") >= F.lit(min_rating))
+    return (feed_view(rated).filter(F.col("rating") >= F.lit(min_rating))
             .select("row_pos", "title", "category", "rating", "initial_price"))
 
 
@@ -73,14 +75,18 @@ def below_average_price(raw: DataFrame) -> DataFrame:
 
 def best_deals(raw: DataFrame, min_rating: float = 4.0, min_discount: float = 50) -> DataFrame:
     """Listings rated at least ``min_rating`` and discounted at least ``min_discount`` percent."""
-    view = feed_view(raw)
+    rated = raw.filter(F.col("rating") >= F.lit(min_rating))
+    if min_discount > 0:  # a missing discount counts as 0
+        rated = rated.filter(F.col("discount") >= F.lit(min_discount))
+    view = feed_view(rated)
     return _listing_cols(view.filter((F.col("rating") >= F.lit(min_rating))
                                      & (F.col("discount") >= F.lit(min_discount))), True)
 
 
 def in_price_range(raw: DataFrame, lo: float = 500, hi: float = 1500) -> DataFrame:
     """Listings with ``lo <= initial_price <= hi``."""
-    return _listing_cols(feed_view(raw).filter(F.col("initial_price").between(lo, hi)))
+    return _listing_cols(feed_view(raw.filter(F.col("initial_price").between(lo, hi)))
+                         .filter(F.col("initial_price").isNotNull()))
 
 
 def category_ordinals(raw: DataFrame) -> DataFrame:
@@ -285,6 +291,15 @@ def export_catalog(raw: DataFrame, out_dir: str) -> CatalogExport:
     return paths
 
 
+def export_csv_catalog(spark: SparkSession, feed_path: str, out_dir: str) -> CatalogExport:
+    """Build the catalog from the feed as headed CSV files and write it out.
+
+    The feed is read with its declared schema and every text as it is: words
+    such as ``N/A`` are left for the price quarantine.
+    """
+    return export_catalog(read_csv(spark, feed_path, SCHEMAS["listings"], missing_tokens=()), out_dir)
+
+
 # ---------------------------------------------------------------- entry points
 
 def high_rated_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -385,7 +400,7 @@ def catalog_clean_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def catalog_total_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total savings over the cleaned catalog."""
-    return total_savings(clean_catalog(listings(spark, tables_dir)))
+    return total_savings(clean_catalog(listings(spark, tables_dir), write_kept=True))
 
 
 def repeated_listing_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mercato.session import new_run_dir
@@ -107,13 +107,14 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
     twelve months, times the seasonal index of that calendar month (its mean
     sales over all years divided by the overall monthly mean), times the
     year-on-year growth of the last twelve months, compounded per month ahead.
-    Regions without a full prior year use a growth of 1.
+    Regions without a full prior year use a growth of 1. Sales without a region
+    are forecast together, as the NULL region.
     """
-    last = monthly.groupBy("region").agg(F.max("month").alias("_last"),
-                                         F.count(F.lit(1)).alias("history_months"))
-    hist = monthly.join(last, "region")
+    of_region = Window.partitionBy("region")
+    hist = monthly.withColumns({"_last": F.max("month").over(of_region),
+                                "history_months": F.count(F.lit(1)).over(of_region)})
     age = F.months_between("_last", "month")
-    level = hist.groupBy("region").agg(
+    level = hist.groupBy("region", "_last", "history_months").agg(
         F.avg(F.when(age < 12, F.col("sales"))).alias("_level"),
         F.sum(F.when(age < 12, F.col("sales"))).alias("_recent"),
         F.sum(F.when((age >= 12) & (age < 24), F.col("sales"))).alias("_prior"),
@@ -123,11 +124,10 @@ def seasonal_forecast(monthly: DataFrame, horizon: int = 6) -> DataFrame:
         F.avg("sales").alias("_month_mean"))
     growth = F.when((F.col("_prior_months") == 12) & (F.col("_prior") > 0),
                     F.col("_recent") / F.col("_prior")).otherwise(F.lit(1.0))
-    ahead = (last.join(level, "region")
-             .withColumn("_growth", growth)
+    ahead = (level.withColumn("_growth", growth)
              .withColumn("months_ahead", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
              .withColumn("_month", F.add_months("_last", F.col("months_ahead"))))
-    joined = ahead.join(season, (ahead["region"] == season["region"])
+    joined = ahead.join(season, ahead["region"].eqNullSafe(season["region"])
                         & (F.month(ahead["_month"]) == season["_cal"]), "left")
     index = F.coalesce(F.col("_month_mean") / F.col("_mean"), F.lit(1.0))
     forecast = (F.col("_level") * index

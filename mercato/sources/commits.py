@@ -45,7 +45,9 @@ def commits(spark: SparkSession, store: str) -> list[Commit]:
         rows = (spark.read.schema(_MARKER_SCHEMA).json(f"{store.rstrip('/')}/_commits/*")
                 .groupBy("version").agg(F.min(F.struct("path", "info")).alias("m"))
                 .orderBy("version").collect())
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return [Commit(int(r["version"]), r["m"]["path"], json.loads(r["m"]["info"])) for r in rows]
 

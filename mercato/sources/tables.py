@@ -86,14 +86,15 @@ def stream_table(spark: SparkSession, base_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read table ``name`` of ``base_dir`` as an append-only file stream.
 
-    The stream picks up ``<name>.parquet`` files in ``base_dir`` (and below
-    it) as they appear, with the table's declared schema.
+    The table is a file ``<name>.parquet`` or a folder of part files with that
+    name, in ``base_dir`` or in a folder below it. Files are picked up as they
+    appear, with the table's declared schema.
     """
-    reader = (spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(base_dir)
+    # A pattern matches both a file and a folder; the stream reads what lies in the folder.
+    return reader.parquet(f"{base_dir.rstrip('/')}/{{,*/}}{name}.parquet")
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str,

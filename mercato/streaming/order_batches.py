@@ -2,30 +2,30 @@
 
 Staged orders and staged lines arrive as separate file streams. Each
 micro-batch lands its rows (committed once per batch id, so a replayed batch
-is not landed twice) and then decides the batches known to be complete, in ascending order, with the
-same all-or-nothing rules and the same committed store as the batch job. A
-batch counts as complete when both streams have moved on to a later batch and
-the newest submission seen is at least ``lateness`` past the batch's last
-submission; batches are decided as a prefix, never past an incomplete one.
-When the input ends, the remaining batches are decided.
+is not landed twice). When the input ends, the complete batches are decided in
+ascending order, with the same all-or-nothing rules and the same committed
+store as the batch job. The rows don't show whether a batch is complete, so the
+caller says up to which batch all rows have arrived; later batches wait for
+another run. Rows that arrive for a batch already decided change nothing and
+are kept in a table of their own.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.plans.changes import DECISION_COLUMNS, ShopState, apply_order_batches, read_decisions
 from mercato.session import new_run_dir
-from mercato.sources.commits import commits, latest_commit
+from mercato.sources.commits import latest_commit
 from mercato.sources.tables import SCHEMAS, read_table, stream_table
-from mercato.streaming.publish import BatchPublisher
+from mercato.streaming.publish import BatchPublisher, read_parts
 
 _ORDER = T.StructType(SCHEMAS["batch_orders"].fields)
 _ITEM = T.StructType(SCHEMAS["batch_items"].fields)
+_LANDED = T.StructType([T.StructField("kind", T.StringType()), T.StructField("order", _ORDER),
+                        T.StructField("item", _ITEM)])
 
 
 def tagged_union(orders_stream: DataFrame, items_stream: DataFrame) -> DataFrame:
@@ -39,32 +39,14 @@ def tagged_union(orders_stream: DataFrame, items_stream: DataFrame) -> DataFrame
     return orders.unionByName(items)
 
 
-def ready_bound(orders: DataFrame, items: DataFrame, lateness: dt.timedelta) -> int | None:
-    """The last batch of the complete prefix of landed batches, or None."""
-    newest = orders.agg(F.max("submitted_at")).scalar()
-    lag = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(lateness.total_seconds()))
-    per_batch = (orders.groupBy("batch_no").agg(F.max("submitted_at").alias("_last"))
-                 .join(items.select("batch_no").distinct(), "batch_no", "full"))
-    later_orders = orders.agg(F.max("batch_no")).scalar()
-    later_items = items.agg(F.max("batch_no")).scalar()
-    complete = ((F.col("batch_no") < later_orders) & (F.col("batch_no") < later_items)
-                & (F.coalesce(F.col("_last") + lag <= newest, F.lit(True))))
-    flagged = per_batch.withColumn("_complete", complete)
-    first_open = flagged.filter(~F.col("_complete")).agg(F.min("batch_no")).scalar()
-    bound = flagged.filter(F.col("_complete") & (
-        first_open.isNull() | (F.col("batch_no") < first_open))).agg(F.max("batch_no"))
-    return bound.first()[0]
-
-
 class OrderBatchApplier:
-    """``foreachBatch`` sink that lands staged rows and decides complete batches."""
+    """``foreachBatch`` sink that lands staged rows, and decides complete batches when asked."""
 
-    def __init__(self, run_dir: str, base: ShopState, customers: DataFrame,
-                 lateness: dt.timedelta):
+    def __init__(self, run_dir: str, base: ShopState, customers: DataFrame):
         self.landing = f"{run_dir}/landing"
         self.store = f"{run_dir}/store"
-        self.base, self.customers, self.lateness = base, customers, lateness
-        self.land = BatchPublisher(self.landing)
+        self.late = f"{run_dir}/late"
+        self.base, self.customers = base, customers
 
     def landed(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """Landed rows of batches not decided yet.
@@ -72,11 +54,7 @@ class OrderBatchApplier:
         The filter on the last decided batch reaches the Parquet reader, so
         files holding only decided batches are skipped by their statistics.
         """
-        schema = T.StructType([T.StructField("kind", T.StringType()),
-                               T.StructField("order", _ORDER), T.StructField("item", _ITEM)])
-        paths = [c.path for c in commits(spark, self.landing)]
-        rows = (spark.read.schema(schema).parquet(*paths) if paths
-                else spark.createDataFrame([], schema))
+        rows = read_parts(spark, self.landing, _LANDED)
         orders = rows.filter(F.col("kind") == "order").select("order.*")
         items = rows.filter(F.col("kind") == "item").select("item.*")
         decided = latest_commit(spark, self.store)
@@ -92,24 +70,32 @@ class OrderBatchApplier:
                                    upto_batch=upto_batch)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        self.land(batch, batch_id)
-        orders, items = self.landed(spark)
-        bound = ready_bound(orders, items, self.lateness)
-        if bound is not None:
-            self.decide(spark, bound)
+        decided = latest_commit(batch.sparkSession, self.store)
+        last = F.lit(decided.info["last_batch"] if decided else None).cast("long")
+        is_late = F.coalesce(F.coalesce("order.batch_no", "item.batch_no") <= last, F.lit(False))
+        BatchPublisher(self.late, lambda rows: rows.filter(is_late))(batch, batch_id)
+        BatchPublisher(self.landing, lambda rows: rows.filter(~is_late))(batch, batch_id)
+
+
+def late_rows(spark: SparkSession, run_dir: str) -> DataFrame:
+    """Rows that arrived for a batch after it was decided: kind (order or item), order, item."""
+    return read_parts(spark, f"{run_dir}/late", _LANDED)
 
 
 def keep_order_batches(spark: SparkSession, orders_stream: DataFrame, items_stream: DataFrame,
                        base: ShopState, customers: DataFrame, run_dir: str,
-                       lateness: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
-    """Run the streams to their end, deciding batches as they complete, then the rest."""
-    applier = OrderBatchApplier(run_dir, base, customers, lateness)
+                       complete_through: int | None = None) -> DataFrame:
+    """Run the streams to their end, then decide the batches up to ``complete_through``.
+
+    That is the last batch of which all rows have arrived; by default all
+    batches are complete. Returns the decisions of this and earlier runs.
+    """
+    applier = OrderBatchApplier(run_dir, base, customers)
     query = (tagged_union(orders_stream, items_stream).writeStream.foreachBatch(applier)
              .option("checkpointLocation", f"{run_dir}/checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    applier.decide(spark, None)
+    applier.decide(spark, complete_through)
     return read_decisions(spark, applier.store, DECISION_COLUMNS)
 
 

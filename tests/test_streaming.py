@@ -106,6 +106,43 @@ def test_streamed_order_batches_equal_the_batch_job(spark, odd):
             for r in got.collect()} == want
 
 
+def test_half_arrived_batch_waits_and_late_rows_are_kept(spark, odd):
+    names = ("batch_orders", "batch_items", "shop_orders", "shop_order_items", "shop_products",
+             "shop_customers")
+    frames = {n: pd.read_parquet(f"{odd}/{n}.parquet") for n in names}
+    orders, items = _read(odd, "batch_orders"), _read(odd, "batch_items").sort_by("batch_no")
+    numbers = items.column("batch_no").to_pylist()
+    cut = next(i for i in range(len(numbers) // 2, len(numbers)) if numbers[i] == numbers[i - 1])
+    t = {n: read_table(spark, odd, n) for n in names[2:]}
+    base = changes.ShopState(t["shop_orders"], t["shop_order_items"], t["shop_products"])
+    landing, run = Path(tempfile.mkdtemp(prefix="landing-")), tempfile.mkdtemp(prefix="run-")
+
+    def arrive(name, pieces, complete_through=None):
+        for table, piece in pieces:
+            _land(landing, f"{name}-{table}", table, piece)
+        return order_batches.keep_order_batches(
+            spark, stream_table(spark, str(landing), "batch_orders"),
+            stream_table(spark, str(landing), "batch_items"), base, t["shop_customers"], run,
+            complete_through).collect()
+
+    first = arrive("a", [("batch_orders", orders), ("batch_items", items.slice(0, cut))], numbers[cut] - 1)
+    assert first and max(r.batch_no for r in first) < numbers[cut]
+    got = arrive("b", [("batch_items", items.slice(cut))])
+    want, _ = brute_force.order_batches(*frames.values())
+    assert {r.batch_no: (r.accepted, r.orders_added, r.items_added) for r in got} == want
+    again = arrive("c", [("batch_items", items.slice(0, 3))])
+    assert sorted(again) == sorted(got)
+    assert order_batches.late_rows(spark, run).count() == 3
+
+
+def test_stream_table_reads_a_folder_of_parts(spark, sf01):
+    tables = tempfile.mkdtemp(prefix="tables-")
+    read_table(spark, sf01, "retail_lines").repartition(3).write.parquet(f"{tables}/retail_lines.parquet")
+    parts = {tuple(r) for r in jobs.stream_monthly_sales(spark, tables).select("order_month", "order_count").collect()}
+    whole = {tuple(r) for r in jobs.stream_monthly_sales(spark, sf01).select("order_month", "order_count").collect()}
+    assert parts == whole and parts
+
+
 def test_daily_intake_counts_late_rows_in_their_own_date(spark, odd):
     frame = _read(odd, "batch_orders")
     landing = Path(tempfile.mkdtemp(prefix="landing-"))
