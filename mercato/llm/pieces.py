@@ -53,34 +53,33 @@ class PieceCoder:
 
     def __init__(self, vocabulary: Vocabulary):
         import ahocorasick
+        unknown = min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY
         self.automaton = ahocorasick.Automaton()
+        # Every character ends some match: one that is no piece counts as unknown, and \0 stands for all others.
+        self.alphabet = {c for piece, _, _ in vocabulary.pieces for c in piece} | {"\0"}
+        for c in self.alphabet:
+            self.automaton.add_word(c, (1, -1, unknown))
         for piece, i, score in vocabulary.pieces:
             self.automaton.add_word(piece, (len(piece), i, score))
         self.automaton.make_automaton()
         self.byte_ids = vocabulary.byte_ids
-        self.unknown = min(s for _, _, s in vocabulary.pieces) - UNKNOWN_PENALTY
         self.bytes = {i: piece.replace(SPACE, " ").encode() for piece, i, _ in vocabulary.pieces}
         self.bytes |= {i: bytes([b]) for b, i in enumerate(vocabulary.byte_ids)}
-        # Unless a piece goes on after a word's end, words can be encoded one by one.
-        joined = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _, _ in vocabulary.pieces)
-        self.words = re.compile(r"(?s).+" if joined else r" *[^ ]+| +")
+        # Unless a piece goes on after a word's or line's end, words can be encoded one by one.
+        joined = any("\n" in piece or re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _, _ in vocabulary.pieces)
+        self.words = re.compile(r"(?s).+" if joined else r"\n| *[^ \n]+| +")
         self.table = WordTable(lambda words: [self.best_pieces(w) for w in words], [])
 
     def best_pieces(self, word: str) -> list[int]:
         """Ids of the segmentation with the greatest sum of scores; among equals, long last pieces."""
         text = word.replace(SPACE, "\0").replace(" ", SPACE)
-        best, back, done = [0.0], [(0, -1)], 0
-        matches = self.automaton.iter(text)
-        match = next(matches, None)
-        for end in range(len(text)):
-            score, way = best[end] + self.unknown, (end, -1)
-            while match and match[0] == end:
-                length, piece, gain = match[1]
-                if (reached := best[end + 1 - length] + gain) > score:
-                    score, way = reached, (end + 1 - length, piece)
-                match = next(matches, None)
-            best.append(score)
-            back.append(way)
+        if not self.alphabet.issuperset(text):
+            text = "".join([c if c in self.alphabet else "\0" for c in text])
+        best, back = [0.0] + [float("-inf")] * len(text), [(0, -1)] * (len(text) + 1)
+        for end, (length, piece, gain) in self.automaton.iter(text):
+            begin = end + 1 - length
+            if (score := best[begin] + gain) > best[end + 1]:
+                best[end + 1], back[end + 1] = score, (begin, piece)
         ids, done = [], len(text)
         while done:
             begin, piece = back[done]
