@@ -10,27 +10,26 @@ prototype has the greatest cosine with it.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.workers import kept
+
 DIMENSIONS = 512
 LETTERS = 4093  # letters are told apart by their code point modulo this prime
 PER_LANGUAGE = 2000
 UNKNOWN = "und"
 
 
-@lru_cache(maxsize=1)
 def _symbols() -> np.ndarray:
     """Number of every code point: 0 if it is no letter."""
     letter = np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
     return np.where(letter, np.arange(0x110000) % LETTERS + 1, 0).astype(np.int64)
 
 
-@lru_cache(maxsize=1)
 def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Vectors of the letters as the first, second and third of a triple."""
     signs = np.random.default_rng(7).integers(0, 2, (LETTERS + 1, DIMENSIONS)) * 2 - 1
@@ -41,7 +40,8 @@ def _letter_vectors() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _add_profiles(texts: list[str], out: np.ndarray, seen: np.ndarray) -> None:
     lowered = [f" {t.lower()} " for t in texts]
     points = np.frombuffer("".join(lowered).encode("utf-32-le", "surrogatepass"), np.uint32)
-    symbol = _symbols()[points]
+    symbols, (first, second, third) = kept("language", lambda: (_symbols(), _letter_vectors()))
+    symbol = symbols[points]
     owner = np.repeat(np.arange(len(texts)), [len(t) for t in lowered])
     np.logical_or.at(seen, owner[symbol > 0], True)
     keep = np.r_[True, (symbol[1:] > 0) | (symbol[:-1] > 0)]  # one gap between words
@@ -52,12 +52,11 @@ def _add_profiles(texts: list[str], out: np.ndarray, seen: np.ndarray) -> None:
     if not len(triples):
         return
     count = np.bincount(owner[:-2][inside] * len(triples) + code, minlength=len(texts) * len(triples))
-    first, second, third = _letter_vectors()
     bound = first[triples >> 26] * second[(triples >> 13) & 8191] * third[triples & 8191]
     out += count.reshape(len(texts), -1).astype(np.float32) @ bound
 
 
-def text_profiles(texts: list[str | None], chars: int = 1_000_000) -> tuple[np.ndarray, np.ndarray]:
+def text_profiles(texts: list[str | None], chars: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
     """Unit vectors of whole texts, and which texts have letters. A very long text is summed in parts."""
     out, seen = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), bool)
     begin = 0
@@ -82,16 +81,17 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> dict[s
     of their id; a language with fewer has them all used.
     """
     known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    share = known.groupBy("lang").agg((F.lit(per_language) / F.count("lang")).alias("share"))
-    picked = known.join(share, "lang").where(
-        F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+    picked = F.lit(False)
+    for row in known.groupBy("lang").count().orderBy("lang").collect():  # one row per language
+        of_million = int(1_000_000 * min(1, per_language / row["count"]))
+        picked |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < of_million)
 
     def bundle(rows: pd.DataFrame) -> pd.DataFrame:
         vectors, seen = text_profiles(rows["text"].tolist())
         return pd.DataFrame({"lang": rows["lang"].iloc[:1], "vector": [vectors.sum(axis=0).tolist()],
                              "letters": [bool(seen.any())]})
 
-    rows = (picked.select("lang", "text").groupBy("lang")
+    rows = (known.where(picked).select("lang", "text").groupBy("lang")
             .applyInPandas(bundle, "lang string, vector array<double>, letters boolean").collect())
     return {r["lang"]: np.array(r["vector"]) / max(np.linalg.norm(r["vector"]), 1e-9)
             for r in sorted(rows, key=lambda r: r["lang"]) if r["letters"]}

@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from mercato.llm.ranges import range_bounds, range_count, range_of
 from mercato.llm.wordtable import WordTable, text_batches
+from mercato.llm.workers import kept
 from mercato.session import materialize
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,9 +30,8 @@ PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
-@lru_cache(maxsize=1)
 def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
-    """The worker's own table, kept between tasks, and the size of the vocabulary.
+    """A table for the tokenizer's words, and the size of its vocabulary.
 
     The tokenizer drops white space and never joins characters across it.
     """
@@ -90,7 +89,8 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, vocabulary = _word_table(shared.value, end_id)
+        table, vocabulary = kept(("packing", zlib.crc32(shared.value.encode()), end_id),
+                                 lambda: _word_table(shared.value, end_id))
         directions, kind = _directions(vocabulary), "<u2" if vocabulary <= 1 << 16 else "<u4"
         for frame in frames:
             texts = frame["text"].fillna("").tolist()

@@ -12,7 +12,6 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.wordtable import WordTable, text_batches
+from mercato.llm.workers import kept
 
 SPACE = "▁"  # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10.0
@@ -95,10 +95,9 @@ class PieceCoder:
         return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=1)
 def _coder(vocabulary: Vocabulary) -> PieceCoder:
     """The worker's own coder, kept between tasks."""
-    return PieceCoder(vocabulary)
+    return kept(("pieces", hash(vocabulary)), lambda: PieceCoder(vocabulary))
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -131,8 +130,9 @@ def decode_texts(encoded: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        coder = _coder(shared.value)
         for batch in batches:
-            yield batch.map(lambda i: None if i is None else _coder(shared.value).decode(np.asarray(i, dtype=np.int64)))
+            yield batch.map(lambda i: None if i is None else coder.decode(np.asarray(i, dtype=np.int64)))
 
     return encoded.withColumn("decoded", decode(F.col(ids)))
 

@@ -16,16 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.llm.language import in_fold
+from mercato.llm.workers import kept
 
 TRAINING_DOCUMENTS = 3000
 GOOD_FROM = 0.3
 # Kinds of bytes that are counted in each line.
 LOWER, UPPER, DIGIT, SPACE, POINT, SYMBOL = range(6)
 FEATURES = 9
-_KIND = np.full(256, SYMBOL)
-_KIND[[*range(97, 123), *range(128, 256)]] = LOWER
-_KIND[65:91], _KIND[48:58] = UPPER, DIGIT
-_KIND[[9, 10, 11, 12, 13, 32]], _KIND[[*b".,;:?'\"()-"]] = SPACE, POINT
+
+
+def _kinds() -> np.ndarray:
+    kind = np.full(256, SYMBOL)
+    kind[[*range(97, 123), *range(128, 256)]] = LOWER
+    kind[65:91], kind[48:58] = UPPER, DIGIT
+    kind[[9, 10, 11, 12, 13, 32]], kind[[*b".,;:?'\"()-"]] = SPACE, POINT
+    return kind
 
 
 class LineModel(NamedTuple):
@@ -44,7 +49,7 @@ def line_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     data = np.frombuffer("\n".join(texts).encode("utf-8", "surrogatepass"), np.uint8)
     line = np.cumsum(data == 10) - (data == 10)
     total = int(count.sum())
-    kinds = np.bincount(line * 6 + _KIND[data], minlength=total * 6).reshape(total, 6).astype(float)
+    kinds = np.bincount(line * 6 + kept("quality", _kinds)[data], minlength=total * 6).reshape(total, 6).astype(float)
     size = kinds.sum(axis=1)
     words = [w.split() for text in lines for w in text]
     n = np.fromiter(map(len, words), float, total)
@@ -129,7 +134,7 @@ def fit_lines(values: np.ndarray, size: np.ndarray, count: np.ndarray, good: np.
     return LineModel(mean, spread, weights, moves)
 
 
-def text_quality(texts: list[str], model: LineModel, chars: int = 2_000_000) -> np.ndarray:
+def text_quality(texts: list[str], model: LineModel, chars: int = 500_000) -> np.ndarray:
     """Scores of whole texts, 0 to 1, from the marginals of their lines."""
     scores, begin = [np.array([])], 0
     while begin < len(texts):
