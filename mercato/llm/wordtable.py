@@ -28,7 +28,7 @@ class WordTable:
     was used most stays, so its size is bounded however many texts pass.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int], limit: int = 1_000_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int], limit: int = 1_500_000):
         self.encode_words, self.limit = encode_words, limit
         self.known = _Numbers([None])  # None ends a text
         self.flat, self.count = np.array(end, dtype=np.uint32), np.array([len(end)], dtype=np.int32)
@@ -68,7 +68,7 @@ class WordTable:
         return ids, np.diff(upto[np.array(ends) - 1], prepend=0)
 
 
-def text_batches(texts: list[str], chars: int = 1_000_000) -> Iterator[slice]:
+def text_batches(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
     """Slices of whole texts with about so many characters each."""
     begin = size = 0
     for i, text in enumerate(texts):
