@@ -56,13 +56,18 @@ def _add_profiles(texts: list[str], out: np.ndarray, seen: np.ndarray) -> None:
     out += count.reshape(len(texts), -1).astype(np.float32) @ bound
 
 
-def text_profiles(texts: list[str | None], chars: int = 400_000) -> tuple[np.ndarray, np.ndarray]:
-    """Unit vectors of whole texts, and which texts have letters. A very long text is summed in parts."""
+def text_profiles(texts: list[str | None], chars: int = 400_000,
+                  at_once: int = 200) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors of whole texts, and which texts have letters.
+
+    Texts are taken ``at_once`` or about ``chars`` characters at a time, and a
+    longer text is summed in parts, so memory doesn't depend on their lengths.
+    """
     out, seen = np.zeros((len(texts), DIMENSIONS), np.float32), np.zeros(len(texts), bool)
     begin = 0
     while begin < len(texts):
         end, size = begin, 0
-        while end < len(texts) and (end == begin or size + len(texts[end] or "") <= chars):
+        while end < min(len(texts), begin + at_once) and (end == begin or size + len(texts[end] or "") <= chars):
             size += len(texts[end] or "")
             end += 1
         part = [t or "" for t in texts[begin:end]]
@@ -86,15 +91,20 @@ def learn_languages(docs: DataFrame, per_language: int = PER_LANGUAGE) -> dict[s
         of_million = int(1_000_000 * min(1, per_language / row["count"]))
         picked |= (F.col("lang") == row["lang"]) & (F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < of_million)
 
-    def bundle(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors, seen = text_profiles(rows["text"].tolist())
-        return pd.DataFrame({"lang": rows["lang"].iloc[:1], "vector": [vectors.sum(axis=0).tolist()],
-                             "letters": [bool(seen.any())]})
+    def bundle(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for lang, texts in frame.groupby("lang")["text"]:
+                vectors, seen = text_profiles(texts.tolist())
+                if seen.any():
+                    yield pd.DataFrame({"lang": [lang], "vector": [vectors.sum(axis=0).tolist()]})
 
-    rows = (known.where(picked).select("lang", "text").groupBy("lang")
-            .applyInPandas(bundle, "lang string, vector array<double>, letters boolean").collect())
-    return {r["lang"]: np.array(r["vector"]) / max(np.linalg.norm(r["vector"]), 1e-9)
-            for r in sorted(rows, key=lambda r: r["lang"]) if r["letters"]}
+    sums = (known.where(picked).select("lang", "text").mapInPandas(bundle, "lang string, vector array<double>")
+            .select("lang", F.posexplode("vector").alias("at", "value"))
+            .groupBy("lang", "at").agg(F.sum("value").alias("value")))
+    vectors: dict[str, np.ndarray] = {}
+    for row in sums.orderBy("lang", "at").collect():  # DIMENSIONS rows per language
+        vectors.setdefault(row["lang"], np.zeros(DIMENSIONS))[row["at"]] = row["value"]
+    return {lang: vector / max(np.linalg.norm(vector), 1e-9) for lang, vector in vectors.items()}
 
 
 def predicted_language(prototypes: dict[str, np.ndarray], text: str | Column = "text") -> Column:
@@ -115,7 +125,8 @@ def predicted_language(prototypes: dict[str, np.ndarray], text: str | Column = "
             score = np.where(best < len(names) - 1, cosine[np.arange(len(texts)), best], 0)
             yield pd.DataFrame({"lang": names[best], "score": np.clip(score, 0, 1).astype(float)})
 
-    return predict(F.col(text) if isinstance(text, str) else text)
+    # A text is profiled once, also where a filter and a column both use the answer.
+    return predict.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
