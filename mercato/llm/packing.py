@@ -9,6 +9,7 @@ that use the same words become neighbours. The curve is then cut every
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -26,6 +27,9 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 DIMENSIONS, BITS, TIE_BITS = 4, 10, 23
+TABLE_WORDS = 500_000  # bounds a worker's memory
+# Punctuation that ends a word. It is a token of its own, so the word is looked up without it.
+WORD_END = re.compile(r"[.,;:?!](?<=[A-Za-z0-9][.,;:?!])(?!\S)")
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 
@@ -33,7 +37,8 @@ PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
 def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
     """A table for the tokenizer's words, and the size of its vocabulary.
 
-    The tokenizer drops white space and never joins characters across it.
+    The tokenizer drops white space, never joins characters across it, and
+    never joins a letter or digit with punctuation after it.
     """
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
@@ -43,7 +48,7 @@ def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
         return [e.ids for i in range(0, len(words), 4000)
                 for e in tokenizer.encode_batch_fast(words[i:i + 4000], add_special_tokens=False)]
 
-    return WordTable(encode_words, [end_id]), max(tokenizer.get_vocab_size(), end_id + 1)
+    return WordTable(encode_words, [end_id], TABLE_WORDS), max(tokenizer.get_vocab_size(), end_id + 1)
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -95,7 +100,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
             for part in text_batches(texts):
-                ids, count = table.encode([t.replace("\n", " ").split(" ") for t in texts[part]])
+                ids, count = table.encode([WORD_END.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts[part]])
                 first = np.cumsum(count) - count
                 mean = np.add.reduceat(directions[ids], first, axis=0) / count[:, None]
                 grid = ((np.tanh(2 * mean) + 1) * (1 << (BITS - 1))).astype(np.int64)
