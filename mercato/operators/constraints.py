@@ -20,12 +20,17 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-VIOLATION_COLUMNS = ("table_name", "rule", "kind", "row_key")
 
+def join_groups(df: DataFrame, groups: DataFrame, keys: dict[str, str], how: str = "left",
+                null_safe: bool = False) -> DataFrame:
+    """Join rows to ``groups``, which has one row per value; ``keys`` maps columns of ``df`` to its own.
 
-def _shape(df: DataFrame, table: str, rule: str, kind: str, key: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-                     F.lit(kind).alias("kind"), F.col(key).alias("row_key"))
+    The hash is a join key too. Without it Spark would reuse the partitioning
+    of the aggregation behind ``groups``, and then it can't split the rows of a
+    value that holds a large share of ``df``.
+    """
+    same = [F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b) for a, b in keys.items()]
+    return df.join(groups, reduce(lambda x, y: x & y, same, F.hash(*keys) == F.hash(*keys.values())), how)
 
 
 def with_occurrences(df: DataFrame, cols: Sequence[str], out_col: str = "occurrences",
@@ -38,11 +43,7 @@ def with_occurrences(df: DataFrame, cols: Sequence[str], out_col: str = "occurre
     keys = [f"_key{i}" for i in range(len(cols))]
     counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(cols, keys)]).agg(
         F.count(F.lit(1)).alias(out_col))
-    if null_safe:
-        cond = [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(cols, keys)]
-    else:
-        cond = [F.col(c) == F.col(k) for c, k in zip(cols, keys)]
-    return df.join(counts, cond, "left").drop(*keys)
+    return join_groups(df, counts, dict(zip(cols, keys)), null_safe=null_safe).drop(*keys)
 
 
 def repeated_rows(df: DataFrame, cols: Sequence[str], out_col: str = "occurrences") -> DataFrame:
@@ -53,34 +54,6 @@ def repeated_rows(df: DataFrame, cols: Sequence[str], out_col: str = "occurrence
         F.col(out_col) > 1)
 
 
-def not_null(df: DataFrame, table: str, key: str, col: str, rule: str) -> DataFrame:
-    """Rows where a required column is NULL."""
-    return _shape(df.filter(F.col(col).isNull()), table, rule, "not_null", key)
-
-
-def unique(df: DataFrame, table: str, key: str, cols: Sequence[str], rule: str) -> DataFrame:
-    """Every occurrence of a non-NULL value (of ``cols``) held by several rows."""
-    return _shape(repeated_rows(df, cols), table, rule, "unique", key)
-
-
-def primary_key(df: DataFrame, table: str, key: str, rule: str) -> DataFrame:
-    """Rows whose key is NULL or repeated (every occurrence)."""
-    counted = with_occurrences(df.select(key), [key])
-    bad = counted.filter(F.col(key).isNull() | (F.col("occurrences") > 1))
-    return _shape(bad, table, rule, "primary_key", key)
-
-
-def check(df: DataFrame, table: str, key: str, ok: Column, rule: str) -> DataFrame:
-    """Rows where ``ok`` is false; NULL (unknown) passes, as in SQL."""
-    return _shape(df.filter(~F.coalesce(ok, F.lit(True))), table, rule, "check", key)
-
-
-def max_length(df: DataFrame, table: str, key: str, col: str, limit: int,
-               rule: str) -> DataFrame:
-    """Rows whose text in ``col`` is longer than ``limit`` characters."""
-    return _shape(df.filter(F.length(col) > limit), table, rule, "length", key)
-
-
 def orphans(child: DataFrame, ref_col: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL reference matches no parent key (an anti join)."""
     keys = parent.select(F.col(parent_key).alias("_parent_key")).filter(
@@ -89,12 +62,6 @@ def orphans(child: DataFrame, ref_col: str, parent: DataFrame, parent_key: str)
         keys, F.col(ref_col) == F.col("_parent_key"), "left_anti")
 
 
-def foreign_key(child: DataFrame, table: str, key: str, ref_col: str, parent: DataFrame,
-                parent_key: str, rule: str) -> DataFrame:
-    """Rows whose non-NULL reference has no parent row."""
-    return _shape(orphans(child, ref_col, parent, parent_key), table, rule, "foreign_key", key)
-
-
 @dataclass(frozen=True)
 class Rule:
     """One declared constraint of a table."""
@@ -149,15 +116,3 @@ def flag_rules(tables: dict[str, DataFrame], table: str, rules: Sequence[Rule])
                                             F.lit(rule.kind).alias("kind"))))
     arr = F.array_compact(F.array(*broken)) if broken else F.array()
     return df.select(*original, arr.alias("broken"))
-
-
-def violations(tables: dict[str, DataFrame], rules: Sequence[Rule]) -> DataFrame:
-    """All violations of ``rules`` over ``tables``, one row per (row, rule)."""
-    parts = []
-    for table in dict.fromkeys(r.table for r in rules):
-        key = next(r.key for r in rules if r.table == table)
-        flagged = flag_rules(tables, table, rules)
-        parts.append(flagged.select(F.lit(table).alias("table_name"), F.col(key).alias("row_key"),
-                                    F.explode("broken").alias("_b"))
-                     .select("table_name", "_b.rule", "_b.kind", "row_key"))
-    return reduce(DataFrame.unionByName, parts)

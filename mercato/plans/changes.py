@@ -128,7 +128,7 @@ def decide_order_batches(staged_orders: DataFrame, staged_items: DataFrame, stat
     needs = outside.select("batch_no", _key("o:", "order_id").alias("key"),
                            F.lit("order_missing").alias("rule"),
                            F.col("item_id").cast("string").alias("row_key"))
-    static = materialize(static, "static")
+    static, needs = materialize(static, "static"), materialize(needs, "needs")
     decisions = materialize(resolve_in_order(_static(batches, static), claims, needs),
                             "decisions")
     return decisions, _order_violations(decisions, static, claims, needs)
@@ -352,7 +352,7 @@ def decide_signups(signups: DataFrame, customers: DataFrame,
                                    F.lit("email_taken").alias("rule"))))
     # Sign-ups need nothing from earlier batches; only their claims link them.
     no_needs = rows.sparkSession.createDataFrame([], "batch_no bigint, key string")
-    static = materialize(static, "static")
+    static, needs = materialize(static, "static"), materialize(needs, "needs")
     decisions = materialize(resolve_in_order(_static(batches, static), claims, no_needs),
                             "decisions")
     owned = owners(claims, decisions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import constraints as C
 from mercato.operators.constraints import Rule
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import PRIMARY_KEYS, read_table
 
 SHOP_TABLES = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
@@ -142,8 +142,8 @@ def orphan_cascade(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     """
     orders, items = tables["shop_orders"], tables["shop_order_items"]
     known_customers = _present(tables["shop_customers"], "customer_id", "_known_customer")
-    orders = orders.join(known_customers, orders["customer_id"] == F.col("_known_customer"),
-                         "left")
+    orders = materialize(orders.join(
+        known_customers, orders["customer_id"] == F.col("_known_customer"), "left"), "known_customers")
     order_gone = F.col("customer_id").isNotNull() & F.col("_known_customer").isNull()
     remaining_orders = orders.filter(~order_gone).drop("_known_customer")
     removed_orders = orders.filter(order_gone).select(
@@ -157,7 +157,7 @@ def orphan_cascade(tables: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame,
     no_order = F.col("order_id").isNotNull() & F.col("_known_order").isNull()
     no_product = F.col("product_id").isNotNull() & F.col("_known_product").isNull()
     reason = F.when(no_order, "missing_order").when(no_product, "missing_product")
-    lines = lines.withColumn("_reason", reason)
+    lines = materialize(lines.withColumn("_reason", reason), "line_reasons")
     remaining_lines = lines.filter(F.col("_reason").isNull()).select(*items.columns)
     removed_lines = lines.filter(F.col("_reason").isNotNull()).select(
         F.lit("shop_order_items").alias("table_name"), F.col("item_id").alias("row_key"),

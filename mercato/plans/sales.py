@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import closed_range
 from mercato.operators import cleaning, profiling
 from mercato.operators.ordering import prior_running_max, rank_small, top_k
-from mercato.session import new_run_dir
+from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 
 
@@ -95,6 +95,27 @@ def namesakes(lines: DataFrame) -> DataFrame:
             .filter(F.col("customer_ids") > 1))
 
 
+def bought_together(lines: DataFrame) -> DataFrame:
+    """Pairs of products on the same order, with the lift over chance.
+
+    An order counts once for a product, however many of its lines name it. Only
+    products of one order are paired, so the pairs are those of the result.
+    """
+    baskets = materialize(lines.select("order_id", "product_id").dropna().distinct(), "baskets")
+    orders = baskets.select("order_id").distinct().agg(F.count(F.lit(1))).scalar()
+    a = baskets.select("order_id", F.col("product_id").alias("product_a"))
+    b = baskets.select("order_id", F.col("product_id").alias("product_b"))
+    pairs = (a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")))
+    for side in ("a", "b"):
+        sold = baskets.groupBy(F.col("product_id").alias(f"product_{side}")).agg(
+            F.count(F.lit(1)).alias(f"orders_{side}"))
+        pairs = pairs.join(sold, f"product_{side}")
+    expected = F.col("orders_a").cast("double") * F.col("orders_b") / orders
+    return pairs.select("product_a", "product_b", "orders_together", "orders_a", "orders_b",
+                        (F.col("orders_together") / expected).alias("lift"))
+
+
 def distinct_where(lines: DataFrame, col: str, **equals: str) -> DataFrame:
     """Distinct values of ``col`` among rows whose columns equal the given values."""
     cond = F.lit(True)
@@ -103,12 +124,6 @@ def distinct_where(lines: DataFrame, col: str, **equals: str) -> DataFrame:
     return lines.filter(cond).select(col).distinct()
 
 
-def busiest(lines: DataFrame, col: str) -> Column:
-    """Scalar: the non-NULL value of ``col`` on the most lines, ties by value."""
-    counts = lines.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(col).asc()).limit(1).select(col).scalar()
-
-
 # ---------------------------------------------------------------- line filters
 
 def high_sales_losses(lines: DataFrame) -> DataFrame:
@@ -307,7 +322,7 @@ def distinct_customers_state_category(spark: SparkSession, tables_dir: str,
     Without a ``state``, the state with the most lines is used.
     """
     lines = retail_lines(spark, tables_dir)
-    state_value = F.lit(state) if state is not None else busiest(lines, "state")
+    state_value = F.lit(state) if state is not None else profiling.most_common(lines, "state")
     return (lines.filter((F.col("state") == state_value) & (F.col("category") == category))
             .select("customer_name").distinct())
 
@@ -355,3 +370,8 @@ def exact_key_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def shipping_delay_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines and days from order to shipping per ship mode."""
     return shipping_delay(retail_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All pairs of products that share an order, with counts and lift."""
+    return bought_together(read_table(spark, tables_dir, "retail_lines"))

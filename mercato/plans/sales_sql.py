@@ -113,3 +113,23 @@ SELECT ship_mode, count(*) AS line_count, count(*) FILTER (WHERE ship_date IS NU
        avg(ship_date - order_date) AS avg_days_to_ship,
        CAST(max(ship_date - order_date) AS INTEGER) AS max_days_to_ship
 FROM retail_lines GROUP BY ship_mode"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT order_id, product_id FROM retail_lines
+                 WHERE order_id IS NOT NULL AND product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id),
+pairs AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together
+          FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+          GROUP BY a.product_id, b.product_id)
+SELECT product_a, product_b, orders_together, a.orders AS orders_a, b.orders AS orders_b,
+       CAST(orders_together AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM baskets)
+         / (CAST(a.orders AS DOUBLE) * b.orders) AS lift
+FROM pairs JOIN sold a ON product_a = a.product_id JOIN sold b ON product_b = b.product_id"""
+
+_ORDER_COLUMNS = ["order_date", "ship_date", "ship_mode", "customer_id", "city", "state", "postal_code", "region"]
+_FIRST_KNOWN = ", ".join(f"arg_min({c}, row_id) FILTER (WHERE {c} IS NOT NULL) AS {c}" for c in _ORDER_COLUMNS)
+_CONFLICTS = " + ".join(f"CAST(count(DISTINCT {c}) > 1 AS INTEGER)" for c in _ORDER_COLUMNS)
+
+SALES_TO_ORDER_TABLES_SQL = f"""
+SELECT order_id, {_FIRST_KNOWN}, count(*) AS line_count, CAST({_CONFLICTS} AS INTEGER) AS conflicts
+FROM retail_lines WHERE order_id IS NOT NULL GROUP BY order_id"""

@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import closed_range, half_open, in_year
 from mercato.functions.text import normal_form
 from mercato.operators.cleaning import tier_by_threshold
+from mercato.operators.constraints import repeated_rows
 from mercato.operators.ordering import rank_small
+from mercato.operators.profiling import most_common
 from mercato.session import new_run_dir
 from mercato.sources.files import read_date_range, write_date_clustered
 from mercato.sources.tables import SCHEMAS, read_table
@@ -79,12 +81,6 @@ def orders_in_window_excluding(orders: DataFrame, lo: str | dt.date = "2024-08-1
     return orders.filter(closed_range("order_date", lo, hi) & (F.col("status") != excluded))
 
 
-def most_common(df: DataFrame, col: str) -> Column:
-    """Scalar: the non-NULL value of ``col`` held by the most rows, ties by value."""
-    counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(col).asc()).limit(1).select(col).scalar()
-
-
 # ---------------------------------------------------------------- aggregates
 
 def category_average(products: DataFrame) -> DataFrame:
@@ -260,11 +256,7 @@ def stock_shortfall(products: DataFrame, orders: DataFrame, items: DataFrame) ->
 def email_duplicates_ignoring_case(customers: DataFrame) -> DataFrame:
     """Customers whose email matches another's once case and outer white space are ignored."""
     keyed = customers.select("customer_id", "email", normal_form("email").alias("email_key"))
-    keyed = keyed.filter(F.col("email").isNotNull() & (F.col("email_key") != ""))
-    counts = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("occurrences")).filter(
-        F.col("occurrences") > 1)
-    return keyed.join(counts, "email_key").select("customer_id", "email", "email_key",
-                                                  "occurrences")
+    return repeated_rows(keyed.filter(F.col("email_key") != ""), ["email_key"])
 
 
 def variant_groups(column_name: str, values: DataFrame, col: str) -> DataFrame:

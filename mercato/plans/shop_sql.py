@@ -137,6 +137,18 @@ counts AS (SELECT email_key, count(*) AS occurrences FROM keyed WHERE email_key
 SELECT k.customer_id, k.email, k.email_key, c.occurrences
 FROM keyed k JOIN counts c ON k.email_key = c.email_key"""
 
+MERGE_DUPLICATE_CUSTOMERS_SQL = """
+WITH keyed AS (
+  SELECT customer_id, nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS email_key
+  FROM shop_customers),
+kept AS (SELECT customer_id, CASE WHEN email_key IS NULL THEN customer_id
+                                  ELSE min(customer_id) OVER (PARTITION BY email_key) END AS kept_id
+         FROM keyed),
+placed AS (SELECT customer_id, count(*) AS orders FROM shop_orders GROUP BY customer_id)
+SELECT k.customer_id, kept_id,
+       CASE WHEN k.customer_id <> kept_id THEN coalesce(orders, 0) ELSE 0 END AS orders_moved
+FROM kept k LEFT JOIN placed p ON k.customer_id = p.customer_id"""
+
 
 def _variants(name: str, table: str, col: str) -> str:
     return f"""

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import cleaning, constraints
 from mercato.plans import sales, shop
+from mercato.sources.files import write_date_clustered
 from mercato.sources.tables import SCHEMAS
 
 # Broadcast off and tiny skew thresholds, so that the small test tables are
@@ -133,6 +134,23 @@ def test_occurrences_of_hot_key(spark):
     assert sum(1 for v in counted.values() if v == 1000) == 1000
 
 
+def test_email_shared_by_a_third_is_split(spark):
+    rows = [(i, "Hot@x.example" if i % 3 == 0 else f"u{i}@x.example") for i in range(6000)]
+    df = spark.createDataFrame(rows, "customer_id long, email string").repartition(8)
+    with skew_settings(spark):
+        for repeated in (constraints.repeated_rows(df, ["email"]), shop.email_duplicates_ignoring_case(df)):
+            assert "SortMergeJoin(skew=true)" in _final_plan(repeated)
+            assert {r.occurrences for r in repeated.collect()} == {2000} and repeated.count() == 2000
+
+
+def test_busy_date_is_written_by_several_tasks(spark, tmp_path):
+    rows = [(i, dt.date(2024, 1, 5) if i % 3 == 0 else None) for i in range(6000)]
+    df = spark.createDataFrame(rows, "id long, day date").repartition(8)
+    write_date_clustered(df, "day", str(tmp_path / "days"), 8)
+    assert len(list((tmp_path / "days" / "_month=2024-01").glob("*.parquet"))) > 1
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 6000
+
+
 def test_top_customers_with_hot_name(spark):
     schema = SCHEMAS["retail_lines"]
     names = ["Busy" if i % 3 == 0 else f"N{i % 30}" for i in range(3000)]
