@@ -2,7 +2,8 @@
 
 The words of a text are cut into overlapping windows, and each window's
 MinHash bands look up pieces of known notices. A notice that is found this way
-counts if enough of its shingles stand in the text around the window.
+counts if enough of its shingles stand in the text around the window, and the
+words that tell it from other licences and versions stand there in full.
 """
 
 from __future__ import annotations
@@ -12,22 +13,22 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Public licence notices, by SPDX identifier where there is one.
+# Public licence notices, by SPDX identifier where there is one. Words in braces must all be there.
 NOTICES = [
-    ("MIT", "Released under the MIT License."),
+    ("MIT", "Released under the {MIT License}."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "redistribute it and/or modify it under the terms of the GNU General Public License as published by "
-                "the Free Software Foundation, either version 3 of the License"),
+    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
+    ("GPL-3.0", "licensed under the {GNU General Public License, version 3}"),
+    ("GPL-3.0", "redistribute it and/or modify it under the terms of the {GNU General Public License} as published by "
+                "the Free Software Foundation, either {version 3 of the License}"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
                      "provided that the following conditions are met"),
-    ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    ("MPL-2.0", "subject to the terms of the {Mozilla Public License, v. 2.0}"),
+    ("CC-BY-4.0", "Licensed under {CC BY 4.0}"),
+    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}"),
+    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}"),
+    ("CC-BY-4.0", "licensed under a {Creative Commons Attribution 4.0} International License"),
     ("proprietary", "All rights reserved."),
 ]
 SHINGLE_WORDS = 3
@@ -42,6 +43,17 @@ def notice_words(text: str) -> list[str]:
     return re.findall("[a-z0-9]+", text.lower())
 
 
+def needed_words(text: str) -> str:
+    """Pattern of a notice's words in braces. Between two groups may stand as many words as in the notice and two more."""
+    between = re.split(r"\{(.*?)\}", text)
+    pattern = ""
+    for gap, group in zip(between[::2], between[1::2]):
+        if pattern:
+            pattern += rf"(?: [a-z0-9]+){{0,{len(notice_words(gap)) + 2}}} "
+        pattern += " ".join(notice_words(group))
+    return rf"\b{pattern}\b" if pattern else ""
+
+
 def telling_words(words: list[str], contained: float = CONTAINED) -> list[str]:
     """Words of which a text must have one to contain enough of the notice.
 
@@ -69,11 +81,11 @@ def _bands(shingles: Column) -> Column:
 
 
 def notice_table(spark: SparkSession, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """A row for each notice: notice, license, size in words, and its hashed shingles."""
-    rows = [(i, name, notice_words(text)) for i, (name, text) in enumerate(notices)]
-    if any(len(words) < SHINGLE_WORDS for _, _, words in rows):
+    """A row for each notice: notice, license, its words, the pattern it needs, and its hashed shingles."""
+    rows = [(i, name, notice_words(text), needed_words(text)) for i, (name, text) in enumerate(notices)]
+    if any(len(words) < SHINGLE_WORDS for _, _, words, _ in rows):
         raise ValueError(f"a notice needs at least {SHINGLE_WORDS} words")
-    table = spark.createDataFrame(rows, "notice int, license string, words array<string>")
+    table = spark.createDataFrame(rows, "notice int, license string, words array<string>, needed string")
     return table.withColumn("wanted", F.array_distinct(_shingles(F.col("words"))))
 
 
@@ -88,7 +100,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
 
     ``contained`` is the greatest share of a notice's three-word shingles found
     together and ``first_word`` the window where it was first found, in words
-    from 1. Case and punctuation don't count. A text may name several licences;
+    from 1. What a notice has in braces must be there whole, so that another
+    version or family isn't taken for it. Case and punctuation don't count. A text may name several licences;
     one that names none, or is NULL or empty, has no row, and rows that repeat
     an id are reported together.
 
@@ -114,7 +127,8 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     ).select("doc_id", "found.*").where(F.size("window") >= SHINGLE_WORDS)
     # The notices are a fixed list, so their table is small whatever the texts.
     found = (windows.select("doc_id", "at", "around", F.explode(_bands(_shingles(F.col("window")))).alias("band"))
-             .join(F.broadcast(pieces), "band").join(F.broadcast(known.select("notice", "license", "wanted")), "notice"))
+             .join(F.broadcast(pieces), "band").join(F.broadcast(known.select("notice", "license", "needed", "wanted")), "notice")
+             .where(F.rlike(F.array_join("around", " "), F.col("needed"))))
     share = F.size(F.array_intersect("wanted", _shingles(F.col("around")))) / F.size("wanted")
     return (found.withColumn("share", share).where(F.col("share") >= contained).groupBy("doc_id", "license")
             .agg(F.max("share").alias("contained"), F.min("at").alias("first_word")))
