@@ -19,18 +19,59 @@ NOTICES = [
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
     ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
-    ("GPL-3.0", "licensed under the {GNU General Public License, version 3}"),
-    ("GPL-3.0", "redistribute it and/or modify it under the terms of the {GNU General Public License} as published by "
-                "the Free Software Foundation, either {version 3 of the License}"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
+    ("Apache-1.1", "Licensed under the {Apache Software License, Version 1.1}"),
+    # All BSD licences open like this; the clauses after it say which one it is.
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+            "provided that the following conditions are met"),
+    ("BSD-2-Clause", "the following disclaimer in the documentation and/or other materials {provided with the "
+                     "distribution. This software is provided by}"),
+    ("BSD-3-Clause", "{provided with the distribution. 3. Neither the name} of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products"),
+    ("BSD-3-Clause", "{provided with the distribution. Neither the name} of the copyright holder nor the names of its "
+                     "contributors may be used to endorse or promote products"),
+    ("BSD-4-Clause", "{All advertising materials mentioning features or use of this software} must display the "
+                     "following acknowledgement"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby {granted, provided that the above copyright notice}"),
+    ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby {granted. The software is provided}"),
     ("MPL-2.0", "subject to the terms of the {Mozilla Public License, v. 2.0}"),
-    ("CC-BY-4.0", "Licensed under {CC BY 4.0}"),
-    ("CC-BY-SA-4.0", "Licensed under {CC BY-SA 4.0}"),
-    ("CC-BY-NC-4.0", "Licensed under {CC BY-NC 4.0}"),
-    ("CC-BY-4.0", "licensed under a {Creative Commons Attribution 4.0} International License"),
+    ("MPL-1.1", "subject to the terms of the {Mozilla Public License, v. 1.1}"),
+    ("MPL-1.1", "subject to the {Mozilla Public License Version 1.1}"),
+    ("EPL-1.0", "under the terms of the {Eclipse Public License v1.0}"),
+    ("EPL-2.0", "under the terms of the {Eclipse Public License v2.0}"),
+    ("EPL-2.0", "under the terms of the {Eclipse Public License 2.0}"),
+    ("CDDL-1.0", "under the terms of the {Common Development and Distribution License, Version 1.0}"),
+    ("EUPL-1.2", "Licensed under the {EUPL, Version 1.2}"),
+    ("BSL-1.0", "Distributed under the {Boost Software License, Version 1.0}"),
+    ("Artistic-2.0", "under the terms of the {Artistic License 2.0}"),
+    ("OFL-1.1", "licensed under the {SIL Open Font License, Version 1.1}"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
+             "and to alter it and redistribute it freely"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("CC0-1.0", "Licensed under {CC0 1.0}"),
+    ("CC0-1.0", "{Creative Commons CC0 1.0} Universal"),
+    ("CC0-1.0", "{CC0 1.0 Universal} Public Domain Dedication"),
     ("proprietary", "All rights reserved."),
 ]
+for _name, _family, _version in [
+        ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+        ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
+    NOTICES += [
+        (_name, f"licensed under the {{GNU {_family} Public License, version {_version}}}"),
+        (_name, f"licensed under the {{GNU {_family} Public License v{_version}}}"),
+        (_name, f"redistribute it and/or modify it under the terms of the {{GNU {_family} Public License}} as published "
+                f"by the Free Software Foundation, either {{version {_version} of the License}}")]
+for _terms, _title in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-NC", "Attribution-NonCommercial"),
+        ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES += [(f"CC-{_terms}-{_version}", f"Licensed under {{CC {_terms} {_version}}}"),
+                    (f"CC-{_terms}-{_version}", f"licensed under a {{Creative Commons {_title} {_version}}}")]
+# Source files often name their licence by its identifier only.
+NOTICES += [(_name, f"{{SPDX-License-Identifier: {_name}}}")
+            for _name in sorted({name for name, _ in NOTICES} - {"BSD", "proprietary"})]
 SHINGLE_WORDS = 3
 WINDOW_WORDS, STEP = 8, 3
 # One minimum per band. A window that holds all of a three-word notice (1 of 6 shingles) lies in
