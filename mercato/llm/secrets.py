@@ -74,12 +74,12 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
 
     ``base`` holds the spans that count on their own and ``linked`` those of
     weak parts. A short password is linked to a login name, an access key or an
-    endpoint that starts within ``reach`` characters in its scope; a login name
+    endpoint with at most ``reach`` characters between them in its scope; a login name
     to a secret; an endpoint needs both. Spans are (start, rank of the kind in
     KINDS, end) in code points, in that order. Repeated rows have equal results.
 
-    Parts near each other are found with a window over their positions, which
-    takes one sorted pass however many parts a text has.
+    Parts near each other are found with windows over their positions, which
+    take a sorted pass in each direction however many parts a text has.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     held = docs.select("doc_id", F.xxhash64(text).alias("text_hash"), text.alias("text"),
@@ -97,10 +97,18 @@ def find_secrets(docs: DataFrame, reach: int = REACH) -> DataFrame:
              .select(*key, "part.*"))
     rank = {name: F.col("rank") == i for i, name in enumerate(KINDS)}
     in_order = Window.partitionBy(*key).orderBy("start")
-    near = Window.partitionBy(*key, "scope").orderBy("start").rangeBetween(-reach, reach)
-    secret = F.max(rank["assign"] | rank["hex"] | rank[SHORT]).over(near)
-    identity = F.max(rank["access"] | rank[LOGIN.name]).over(near)
-    endpoint = F.max(rank[ENDPOINT.name]).over(near)
+    scope = Window.partitionBy(*key, "scope")
+
+    def near(kind: Column) -> Column:
+        """Whether such a part ends shortly before this one starts, or starts shortly after it ends."""
+        ended = F.max(F.when(kind, F.col("end"))).over(scope.orderBy("start"))
+        begins = F.min(F.when(kind, F.col("start"))).over(scope.orderBy(F.desc("start")))
+        return (F.coalesce(F.col("start") - ended <= reach, F.lit(False))
+                | F.coalesce(begins - F.col("end") <= reach, F.lit(False)))
+
+    secret = near(rank["assign"] | rank["hex"] | rank[SHORT])
+    identity = near(rank["access"] | rank[LOGIN.name])
+    endpoint = near(rank[ENDPOINT.name])
     linked = (parts.withColumn("scope", F.sum(rank[SCOPE_END.name].cast("int")).over(in_order))
               .withColumn("whole", F.when(rank[SHORT], identity | endpoint).when(rank[LOGIN.name], secret)
                           .when(rank[ENDPOINT.name], secret & identity).otherwise(False))
