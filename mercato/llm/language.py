@@ -22,6 +22,7 @@ DIMENSIONS = 512
 LETTERS = 4093  # letters are told apart by their code point modulo this prime
 PER_LANGUAGE = 2000
 UNKNOWN = "und"
+LEAST_SHARE = 0.5
 
 
 def _symbols() -> np.ndarray:
@@ -129,6 +130,36 @@ def predicted_language(prototypes: dict[str, np.ndarray], text: str | Column = "
     return predict.asNondeterministic()(F.col(text) if isinstance(text, str) else text)
 
 
+def learn_floors(docs: DataFrame, prototypes: dict[str, np.ndarray], documents: int = PER_LANGUAGE,
+                 share: float = LEAST_SHARE) -> dict[int, float]:
+    """The least score of a text in a learned language, by the binary logarithm of its length.
+
+    It is ``share`` of the median score of texts of that length whose language is
+    known and found, since short texts score lower. About ``documents`` of them
+    are used, picked by a hash of their id.
+    """
+    known = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull())
+    of_million = int(1_000_000 * min(1, documents / max(known.count(), 1)))
+    picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < of_million)
+    scored = picked.select("lang", _length_class("text").alias("size"), predicted_language(prototypes).alias("found"))
+    medians = (scored.where(F.col("found.lang") == F.col("lang")).groupBy("size")
+               .agg(F.percentile_approx("found.score", 0.5).alias("median")))
+    return {row["size"]: share * row["median"] for row in medians.collect()}  # at most 31 rows
+
+
+def least_score(floors: dict[int, float], text: str | Column = "text") -> Column:
+    """The floor for a text's length; for lengths without one, that of the next shorter texts, or 0."""
+    steps, floor = [], 0.0
+    for size in range(32):
+        floor = floors.get(size, floor)
+        steps.append(F.lit(floor))
+    return F.element_at(F.array(*steps), _length_class(text) + 1)
+
+
+def _length_class(text: str | Column) -> Column:
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
+
+
 def in_fold(doc_id: str, folds: int, fold: int) -> Column:
     """Whether the CRC-32 of an id, written as text, leaves this remainder; a missing id is in none."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == fold, F.lit(False))
