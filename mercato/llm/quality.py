@@ -19,6 +19,7 @@ from mercato.llm.language import in_fold
 from mercato.llm.workers import kept
 
 TRAINING_DOCUMENTS = 3000
+STRETCHES, STRETCH_LINES = 10, 64
 GOOD_FROM = 0.3
 # Kinds of bytes that are counted in each line.
 LOWER, UPPER, DIGIT, SPACE, POINT, SYMBOL = range(6)
@@ -151,12 +152,15 @@ def text_quality(texts: list[str], model: LineModel, chars: int = 500_000) -> np
     return np.clip(np.concatenate(scores), 0, 1)
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LineModel:
+def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS,
+                  stretches: int = STRETCHES, stretch_lines: int = STRETCH_LINES) -> LineModel:
     """Fit the chain on labelled documents: ``docs`` has doc_id and text, ``labels`` doc_id and quality.
 
-    About ``documents`` of them are used, picked by a hash of their id. Their
-    features, not their texts, come to the driver. Without labels of both kinds
-    the model finds every line good.
+    About ``documents`` of them are used, picked by a hash of their id. Of each,
+    at most ``stretches`` stretches of ``stretch_lines`` lines are learned from,
+    spread over the text, so that a long one doesn't outweigh the others; a
+    shorter text is learned whole. Their features, not their texts, come to the
+    driver. Without labels of both kinds the model finds every line good.
     """
     labels = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1))
     share = documents / max(labels.count(), 1)
@@ -166,11 +170,10 @@ def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_
         for frame in frames:
             for text, quality in zip(frame["text"], frame["quality"]):
                 values, size, _ = line_features([text])
-                # Up to ten stretches, spread over the text, so that a long one doesn't outweigh the others.
-                starts = np.arange(0, len(values), 64)
-                for i in starts[np.linspace(0, len(starts) - 1, min(len(starts), 10)).astype(int)]:
-                    yield pd.DataFrame({"quality": [quality], "size": [size[i:i + 64].tolist()],
-                                        "features": [values[i:i + 64].ravel().tolist()]})
+                starts = np.arange(0, len(values), stretch_lines)
+                for i in starts[np.linspace(0, len(starts) - 1, min(len(starts), stretches)).astype(int)]:
+                    yield pd.DataFrame({"quality": [quality], "size": [size[i:i + stretch_lines].tolist()],
+                                        "features": [values[i:i + stretch_lines].ravel().tolist()]})
 
     rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(picked, "doc_id")
             .select("text", "quality").mapInPandas(measure, "quality int, size array<double>, features array<double>")
