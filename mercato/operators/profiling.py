@@ -172,7 +172,7 @@ def distinct_counts(df: DataFrame, cols: Sequence[str], approx: bool = False,
     return df.agg(F.count(F.lit(1)).alias("row_count"), *aggs)
 
 
-def most_common(df: DataFrame, col: str) -> Column:
-    """Scalar: the non-NULL value of ``col`` held by the most rows, ties by value."""
+def most_common(df: DataFrame, col: str, preferred: str | None = None) -> Column:
+    """Scalar: ``preferred`` if ``col`` holds it, else the non-NULL value of the most rows, ties by value."""
     counts = df.filter(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.col("_n").desc(), F.col(col).asc()).limit(1).select(col).scalar()
+    return counts.orderBy(F.col(col).eqNullSafe(preferred).desc(), F.col("_n").desc(), F.col(col).asc()).limit(1).select(col).scalar()

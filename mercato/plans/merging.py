@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.functions.text import normal_form
+from mercato.functions.text import folded_form
 from mercato.operators.constraints import join_groups
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import read_table
 
 
 def _with_email_key(customers: DataFrame) -> DataFrame:
-    key = normal_form("email")
+    key = folded_form("email")
     return customers.withColumn("_email_key", F.when(key != "", key))
 
 

@@ -319,10 +319,11 @@ def distinct_customers_state_category(spark: SparkSession, tables_dir: str,
                                       category: str = "Furniture") -> DataFrame:
     """Distinct customer names in a state buying a category.
 
-    Without a ``state``, the state with the most lines is used.
+    Without a ``state`` it is Florida or, where no line has it, the state with the
+    most lines.
     """
     lines = retail_lines(spark, tables_dir)
-    state_value = F.lit(state) if state is not None else profiling.most_common(lines, "state")
+    state_value = F.lit(state) if state is not None else profiling.most_common(lines, "state", "Florida")
     return (lines.filter((F.col("state") == state_value) & (F.col("category") == category))
             .select("customer_name").distinct())
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import closed_range, half_open, in_year
-from mercato.functions.text import normal_form
+from mercato.functions.text import folded_form, normal_form
 from mercato.operators.cleaning import tier_by_threshold
 from mercato.operators.constraints import repeated_rows
 from mercato.operators.ordering import rank_small
@@ -255,7 +255,7 @@ def stock_shortfall(products: DataFrame, orders: DataFrame, items: DataFrame) ->
 
 def email_duplicates_ignoring_case(customers: DataFrame) -> DataFrame:
     """Customers whose email matches another's once case and outer white space are ignored."""
-    keyed = customers.select("customer_id", "email", normal_form("email").alias("email_key"))
+    keyed = customers.select("customer_id", "email", folded_form("email").alias("email_key"))
     return repeated_rows(keyed.filter(F.col("email_key") != ""), ["email_key"])
 
 
@@ -302,10 +302,11 @@ def customers_joined_year_state(spark: SparkSession, tables_dir: str, year: int
                                 state: str | None = None) -> DataFrame:
     """Customers who joined in ``year`` and live in ``state``.
 
-    Without a ``state``, the state with the most customers is used.
+    Without a ``state`` it is Maharashtra or, where nobody lives there, the state
+    with the most customers.
     """
     customers = _t(spark, tables_dir, "shop_customers")
-    chosen = state if state is not None else most_common(customers, "state")
+    chosen = state if state is not None else most_common(customers, "state", "Maharashtra")
     return customers_joined_in_year(customers, year, chosen)
 
 

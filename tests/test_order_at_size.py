@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from mercato.functions.prices import parse_price
-from mercato.functions.text import normal_form
+from mercato.functions.text import folded_form
 from mercato.operators import ordering, profiling
 from mercato.plans import models
 
@@ -45,8 +45,8 @@ def test_running_maximum_with_more_columns(spark):
 
 def test_unicode_spaces_and_final_sigma(spark):
     row = spark.range(1).select(parse_price(F.lit("₹ 450")).alias("price"),
-                                normal_form(F.lit(" ΟΔΟΣ@x.gr ")).alias("a"), normal_form(F.lit("οδος@x.gr")).alias("b"),
-                                normal_form(F.lit("οδοσ")).alias("c"), normal_form(F.lit("ΟΔΟΣ")).alias("d")).first()
+                                folded_form(F.lit(" ΟΔΟΣ@x.gr ")).alias("a"), folded_form(F.lit("οδος@x.gr")).alias("b"),
+                                folded_form(F.lit("οδοσ")).alias("c"), folded_form(F.lit("ΟΔΟΣ")).alias("d")).first()
     assert row.price == 450.0 and row.a == row.b and row.c == row.d
 
 
