@@ -210,3 +210,37 @@ SELECT row_pos, first_row_pos FROM (
       AS first_row_pos
   FROM listings)
 WHERE row_pos > first_row_pos"""
+
+LISTING_PRODUCT_MATCHES_SQL = f"""
+WITH RECURSIVE titled AS (
+  SELECT product_id, list_sort(list_distinct(list_transform(
+           regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'), lambda w: lower(w)))) AS words
+  FROM ({CATALOG_CLEAN_EXPORT_SQL}) WHERE product_id IS NOT NULL AND title IS NOT NULL),
+sets AS (SELECT words, min(product_id) AS head FROM titled WHERE len(words) > 0 GROUP BY words),
+links AS (
+  SELECT a.head AS a, b.head AS b
+  FROM sets a JOIN sets b ON a.head <> b.head AND 5 * len(a.words) >= 4 * len(b.words) AND 5 * len(b.words) >= 4 * len(a.words)
+  WHERE 9 * len(list_intersect(a.words, b.words)) >= 4 * (len(a.words) + len(b.words))),
+reached AS (SELECT head AS a, head AS b FROM sets UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a),
+heads AS (SELECT a, min(b) AS group_id FROM reached GROUP BY a),
+named AS (SELECT product_id, group_id FROM titled t JOIN sets s ON t.words = s.words JOIN heads h ON s.head = h.a)
+SELECT product_id, group_id, group_size FROM (
+  SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size FROM named) WHERE group_size > 1"""
+
+LISTING_CUSTOMER_MENTIONS_SQL = """
+WITH firsts AS (
+  SELECT category, CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating, product_id,
+         CASE WHEN json_valid(what_customers_said) THEN what_customers_said::JSON END AS said
+  FROM listings WHERE product_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY row_pos) = 1),
+named AS (
+  SELECT category, rating, product_id, unnest(json_extract(said, '$.mentions[*]')) AS m FROM firsts
+  WHERE json_type(said, '$.mentions') = 'ARRAY'),
+mentions AS (
+  SELECT DISTINCT category, rating, product_id,
+         lower(regexp_replace(m ->> '$', '^\\s+|\\s+$', '', 'g')) AS mention
+  FROM named WHERE json_type(m) = 'VARCHAR'),
+found AS (SELECT * FROM mentions WHERE mention <> ''),
+every AS (SELECT category, count(DISTINCT product_id) AS n FROM found GROUP BY category)
+SELECT f.category, mention, count(*) AS products, count(*) / any_value(e.n) AS share, avg(rating) AS avg_rating
+FROM found f JOIN every e ON f.category IS NOT DISTINCT FROM e.category GROUP BY f.category, mention"""

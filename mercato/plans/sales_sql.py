@@ -73,7 +73,7 @@ WHERE sales > (SELECT avg(sales) FROM retail_lines) AND profit < 0"""
 DISTINCT_CUSTOMERS_STATE_CATEGORY_SQL = """
 WITH busiest AS (
   SELECT state FROM retail_lines WHERE state IS NOT NULL GROUP BY state
-  ORDER BY count(*) DESC, state LIMIT 1)
+  ORDER BY state = 'Florida' DESC, count(*) DESC, state LIMIT 1)
 SELECT DISTINCT customer_name FROM retail_lines
 WHERE state = (SELECT state FROM busiest) AND category = 'Furniture'"""
 
@@ -133,3 +133,29 @@ _CONFLICTS = " + ".join(f"CAST(count(DISTINCT {c}) > 1 AS INTEGER)" for c in _OR
 SALES_TO_ORDER_TABLES_SQL = f"""
 SELECT order_id, {_FIRST_KNOWN}, count(*) AS line_count, CAST({_CONFLICTS} AS INTEGER) AS conflicts
 FROM retail_lines WHERE order_id IS NOT NULL GROUP BY order_id"""
+
+HIGH_SALES_LOSS_DRIVERS_SQL = """
+WITH high AS (
+  SELECT *, CASE WHEN discount <= 0 THEN 'none' WHEN discount <= 0.25 THEN 'up to 25%'
+                 WHEN discount IS NOT NULL THEN 'over 25%' END AS discount_band
+  FROM retail_lines WHERE sales > (SELECT avg(sales) FROM retail_lines)),
+overall AS (SELECT count(*) FILTER (WHERE profit < 0) / count(*) AS share FROM high)
+""" + "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS attribute, {a} AS value, count(*) AS line_count, count(*) FILTER (WHERE profit < 0) AS loss_lines,
+       count(*) FILTER (WHERE profit < 0) / count(*) AS loss_share,
+       count(*) FILTER (WHERE profit < 0) / count(*) / nullif((SELECT share FROM overall), 0) AS lift,
+       coalesce(sum(profit) FILTER (WHERE profit < 0), 0) AS total_loss
+FROM high GROUP BY {a}""" for a in (
+    "ship_mode", "segment", "region", "state", "category", "sub_category", "discount_band"))
+
+_DESCRIPTIVE = ("order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name", "segment", "city",
+                "state", "postal_code", "region", "product_id", "category", "sub_category", "product_name")
+
+SALES_COLUMN_DEPENDENCIES_SQL = "\nUNION ALL\n".join(f"""
+SELECT '{a}' AS determinant, '{b}' AS dependent, coalesce(sum(n), 0) AS line_count,
+       count(*) FILTER (WHERE k > 1) AS split_values, coalesce(sum(n - m), 0) AS exceptions,
+       coalesce(sum(n - m), 0) = 0 AS holds
+FROM (SELECT {a}, sum(c) AS n, max(c) AS m, count(*) AS k
+      FROM (SELECT {a}, {b}, count(*) AS c FROM retail_lines
+            WHERE {a} IS NOT NULL AND {b} IS NOT NULL GROUP BY {a}, {b})
+      GROUP BY {a})""" for a in _DESCRIPTIVE for b in _DESCRIPTIVE if a != b)

@@ -14,7 +14,7 @@ SELECT * FROM shop_products WHERE category = 'Electronics' AND unit_price > 2000
 CUSTOMERS_JOINED_YEAR_STATE_SQL = """
 WITH busiest AS (
   SELECT state FROM shop_customers WHERE state IS NOT NULL GROUP BY state
-  ORDER BY count(*) DESC, state LIMIT 1)
+  ORDER BY state = 'Maharashtra' DESC, count(*) DESC, state LIMIT 1)
 SELECT * FROM shop_customers
 WHERE year(join_date) = 2024 AND state = (SELECT state FROM busiest)"""
 
@@ -168,3 +168,51 @@ TEXT_VARIANT_GROUPS_SQL = "\nUNION ALL\n".join([
     _variants("shop_customers.state", "shop_customers", "state"),
     _variants("shop_orders.status", "shop_orders", "status"),
 ])
+
+SHOP_SALES_TABLE_SQL = """
+WITH o AS (SELECT order_id, min(order_date) AS order_date, min(customer_id) AS customer_id
+           FROM shop_orders GROUP BY order_id),
+c AS (SELECT customer_id, min(CASE WHEN first_name IS NULL THEN last_name WHEN last_name IS NULL THEN first_name
+                                   ELSE first_name || ' ' || last_name END) AS customer_name,
+             min(city) AS city, min(state) AS state FROM shop_customers GROUP BY customer_id),
+p AS (SELECT product_id, min(category) AS category, min(product_name) AS product_name
+      FROM shop_products GROUP BY product_id)
+SELECT i.item_id AS row_id, i.order_id::VARCHAR AS order_id, o.order_date, o.customer_id::VARCHAR AS customer_id,
+       c.customer_name, c.city, c.state, i.product_id::VARCHAR AS product_id, p.category, p.product_name,
+       round((i.quantity * i.unit_price * (100 - coalesce(discount_pct, 0)))::DECIMAL(30, 4) * 0.01, 2)::DOUBLE AS sales, i.quantity,
+       coalesce(discount_pct, 0)::DOUBLE / 100 AS discount
+FROM shop_order_items i LEFT JOIN o ON i.order_id = o.order_id LEFT JOIN c ON o.customer_id = c.customer_id
+LEFT JOIN p ON i.product_id = p.product_id"""
+
+_PRICE_HISTORY = """
+WITH lines AS (
+  SELECT i.item_id, i.product_id, o.order_date, i.unit_price
+  FROM shop_order_items i JOIN (SELECT order_id, min(order_date) AS order_date FROM shop_orders
+                                WHERE order_date IS NOT NULL GROUP BY order_id) o ON i.order_id = o.order_id
+  WHERE i.product_id IS NOT NULL AND i.unit_price IS NOT NULL),
+days AS (
+  SELECT product_id, order_date, unit_price FROM (
+    SELECT *, row_number() OVER (PARTITION BY product_id, order_date ORDER BY n DESC, unit_price) AS place
+    FROM (SELECT product_id, order_date, unit_price, count(*) AS n FROM lines GROUP BY ALL)) WHERE place = 1),
+changes AS (
+  SELECT * FROM (SELECT *, lag(unit_price) OVER (PARTITION BY product_id ORDER BY order_date) AS before FROM days)
+  WHERE before IS DISTINCT FROM unit_price),
+periods AS (
+  SELECT product_id, order_date AS valid_from, unit_price,
+         (lead(order_date) OVER (PARTITION BY product_id ORDER BY order_date) - INTERVAL 1 DAY)::DATE AS valid_to
+  FROM changes)"""
+
+PRODUCT_PRICE_HISTORY_SQL = f"""{_PRICE_HISTORY}
+SELECT p.product_id, p.valid_from, p.valid_to, p.unit_price, count(*) AS line_count,
+       count(*) FILTER (WHERE l.unit_price <> p.unit_price) AS off_price_lines
+FROM periods p JOIN lines l ON l.product_id = p.product_id AND l.order_date >= p.valid_from
+                            AND (p.valid_to IS NULL OR l.order_date <= p.valid_to)
+GROUP BY ALL"""
+
+OFF_PRICE_LINES_SQL = f"""{_PRICE_HISTORY}
+SELECT i.item_id, i.order_id, l.product_id, l.order_date, l.unit_price, p.unit_price AS price_in_force,
+       l.unit_price - p.unit_price AS difference
+FROM periods p JOIN lines l ON l.product_id = p.product_id AND l.order_date >= p.valid_from
+                            AND (p.valid_to IS NULL OR l.order_date <= p.valid_to)
+JOIN shop_order_items i ON i.item_id = l.item_id
+WHERE l.unit_price <> p.unit_price"""

@@ -76,3 +76,13 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     path = f"{shared_root(spark)}/mercato/_steps/{label}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def spread_out(df: DataFrame) -> DataFrame:
+    """``df`` in at least as many partitions as the session runs tasks at once.
+
+    A small file is read by one task. Steps that make many rows of each row are
+    dealt to all cores by this; a large table is left as it is.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)

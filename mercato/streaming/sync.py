@@ -64,45 +64,53 @@ def read_copy(spark: SparkSession, store: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(*[parts[p] for p in sorted(parts)])
 
 
+def replace_rows(spark: SparkSession, store: str, rows: DataFrame, keys: DataFrame, key: str, date_col: str,
+                 info: dict) -> None:
+    """Commit a copy in which ``rows`` stand for all rows of ``keys``, rewriting only the parts touched.
+
+    ``keys`` has the distinct ``_changed_key`` values, of which some may have no row left.
+    """
+    latest = latest_commit(spark, store)
+    version, parts = (latest.version, dict(latest.info["parts"])) if latest else (0, {})
+    rows, same = rows.withColumn(_PART, month_part(date_col)), F.col(key).eqNullSafe(F.col("_changed_key"))
+    # Parts to rewrite: where the changed rows go, and where their keys were.
+    # Only keys and part names are read from the existing copy for this.
+    old_homes = (_read_parts(spark, parts, rows.drop(_PART).schema, date_col).select(key, _PART)
+                 .join(keys, same, "left_semi").select(_PART))
+    touched = {r[0] for r in rows.select(_PART).unionByName(old_homes).distinct().collect()}
+
+    kept = _read_parts(spark, {p: parts[p] for p in touched if p in parts}, rows.drop(_PART).schema, date_col)
+    merged = kept.join(keys, same, "left_anti").unionByName(rows)
+    new_dir = new_version_dir(store, version + 1)
+    merged.write.partitionBy(_PART).parquet(new_dir)
+    # The month folders written, from the file listing (a month whose rows all
+    # moved away has none).
+    written = {re.search(rf"/{_PART}=([^/]+)/", f).group(1)
+               for f in spark.read.schema(merged.schema).parquet(new_dir).inputFiles() if f"/{_PART}=" in f}
+    for p in touched:
+        parts.pop(p, None)
+    parts.update({p: f"{new_dir}/{_PART}={p}" for p in written})
+    commit(spark, store, version + 1, new_dir, {**(latest.info if latest else {}), **info, "parts": parts})
+
+
 def sync_once(spark: SparkSession, source: DataFrame, store: str, key: str = "order_id",
               changed_at: str = "updated_at", date_col: str = "order_date") -> DataFrame:
     """One incremental run; returns the copy as of the newest commit."""
     schema = source.schema
     latest = latest_commit(spark, store)
     if latest:
-        version, parts = latest.version, dict(latest.info["parts"])
         mark = F.timestamp_micros(F.lit(latest.info["high_water_micros"]))
         changed = source.filter(F.col(changed_at) > mark)
     else:
-        version, parts, changed = 0, {}, source
+        changed = source
     changed = materialize(newest_per_key(changed, key, changed_at)
                           .withColumn(_PART, month_part(date_col)), "changed")
     high = changed.agg(F.unix_micros(F.max(changed_at))).first()[0]
     if high is None:
         return read_copy(spark, store, schema)
 
-    # Parts to rewrite: where the changed rows go, and where their keys were.
-    # Only keys and part names are read from the existing copy for this.
     keys = changed.select(F.col(key).alias("_changed_key"))
-    old_homes = (_read_parts(spark, parts, schema, date_col).select(key, _PART)
-                 .join(keys, F.col(key) == F.col("_changed_key"), "left_semi")
-                 .select(_PART))
-    touched = {r[0] for r in changed.select(_PART).unionByName(old_homes).distinct().collect()}
-
-    kept = _read_parts(spark, {p: parts[p] for p in touched if p in parts}, schema, date_col)
-    merged = (kept.join(keys, F.col(key) == F.col("_changed_key"), "left_anti")
-              .unionByName(changed.select(*schema.fieldNames(), _PART)))
-    new_dir = new_version_dir(store, version + 1)
-    merged.write.partitionBy(_PART).parquet(new_dir)
-    # The month folders written, from the file listing (a month whose rows all
-    # moved away has none).
-    written = {re.search(rf"/{_PART}=([^/]+)/", f).group(1)
-               for f in spark.read.parquet(new_dir).inputFiles()}
-    for p in touched:
-        parts.pop(p, None)
-    parts.update({p: f"{new_dir}/{_PART}={p}" for p in written})
-    commit(spark, store, version + 1, new_dir,
-           {"high_water_micros": int(high), "parts": parts})
+    replace_rows(spark, store, changed.drop(_PART), keys, key, date_col, {"high_water_micros": int(high)})
     return read_copy(spark, store, schema)
 
 
