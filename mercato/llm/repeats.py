@@ -76,10 +76,10 @@ def _anchors(docs: DataFrame, size: int) -> DataFrame:
                 found = _Windows(texts[part], size)
                 new = np.r_[True, (found.anchor[1:] != found.anchor[:-1]) | (found.text[1:] != found.text[:-1])][:len(found.text)]
                 cuts = np.searchsorted(found.text[new], np.arange(1, part.stop - part.start))
-                yield pd.DataFrame({"row": frame["row"].iloc[part],
+                yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[part],
                                     "anchors": [np.unique(a) for a in np.split(found.anchor[new], cuts)]})
 
-    return docs.select("row", "text").mapInPandas(run, "row long, anchors array<long>")
+    return docs.mapInPandas(run, "doc_id long, anchors array<long>")
 
 
 def _stretches(size: int):
@@ -232,20 +232,24 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """
     if window < 2:
         raise ValueError("a window has at least two words")
-    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("row"))
-    named = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull())
-    anchors = materialize(_anchors(named, window), "anchors").select("row", F.explode("anchors").alias("anchor"))
-    held = (anchors.groupBy(F.col("anchor").alias("of")).agg(F.count("row").alias("n")).where("n > 1")
+    # The texts are dealt out by id once; both joins below use that one shuffle.
+    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    row = F.xxhash64("doc_id", "text")  # tells rows apart that share an id
+    anchors = materialize(_anchors(named, window), "anchors").select("doc_id", F.explode("anchors").alias("anchor"))
+    held = (anchors.groupBy(F.col("anchor").alias("of")).agg(F.count("doc_id").alias("n")).where("n > 1")
             .select("of", (F.col("n") > ANCHOR_DOCUMENTS).alias("frequent")))
-    shared = (join_groups(anchors, held, {"anchor": "of"}, "inner").groupBy("row")
-              .agg(F.collect_list(F.struct("anchor", "frequent")).alias("shared"))
-              .select("row", F.col("shared.anchor").alias("anchors"), F.col("shared.frequent").alias("frequent")))
-    stretches = docs.join(shared, "row").select("row", "doc_id", "text", "anchors", "frequent").mapInPandas(
-        _stretches(window), STRETCHES)
+    shared = (join_groups(anchors, held, {"anchor": "of"}, "inner").groupBy("doc_id")
+              .agg(F.collect_list(F.struct("anchor", "frequent")).alias("shared")))
+    stretches = (named.join(shared, "doc_id")
+                 .select(row.alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"),
+                         F.col("shared.anchor").alias("anchors"), F.col("shared.frequent").alias("frequent"))
+                 .mapInPandas(_stretches(window), STRETCHES))
     spans = (stretches.repartition("route").sortWithinPartitions("route", "doc_id")
-             .mapInPandas(_repeated(window), SPANS).groupBy("row", F.col("doc_id").alias("of"))
-             .agg(F.collect_list(F.struct("begin", "end")).alias("spans")))
-    left = docs.join(spans, (docs["row"] == spans["row"]) & (docs["doc_id"] == spans["of"]), "left")
+             .mapInPandas(_repeated(window), SPANS).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("row", "begin", "end")).alias("spans")))
+    own = F.filter("spans", lambda span: span["row"] == row)
+    left = (named.join(spans, "doc_id", "left").select("doc_id", "text", own.alias("spans"))
+            .unionByName(docs.where(F.col("doc_id").isNull()).select("doc_id", "text"), allowMissingColumns=True))
     without = F.pandas_udf(_without, "n_words long, n_removed long, kept string")
     return left.select("doc_id", without("text", "spans").alias("left")).select("doc_id", "left.*")
 
