@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pandas as pd
@@ -34,8 +35,8 @@ PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long
           "sequence_id long, offset long")
 
 
-def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
-    """A table for the tokenizer's words, and the size of its vocabulary.
+def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int, bool]:
+    """A table for the tokenizer's words, the size of its vocabulary, and whether it ignores case.
 
     The tokenizer drops white space, never joins characters across it, and
     never joins a letter or digit with punctuation after it.
@@ -43,12 +44,37 @@ def _word_table(tokenizer_json: str, end_id: int) -> tuple[WordTable, int]:
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_str(tokenizer_json)
 
-    def encode_words(words: list[str]) -> list[list[int]]:
-        # A few at a time, because an encoding holds far more than the ids.
-        return [e.ids for i in range(0, len(words), 4000)
-                for e in tokenizer.encode_batch_fast(words[i:i + 4000], add_special_tokens=False)]
+    # A word of small letters goes straight to the model if nothing else would change or cut it.
+    pieces = tokenizer.pre_tokenizer and tokenizer.pre_tokenizer.pre_tokenize_str(ascii_lowercase)
+    direct = (pieces == [(ascii_lowercase, (0, 26))]
+              and (not tokenizer.normalizer or tokenizer.normalizer.normalize_str(ascii_lowercase) == ascii_lowercase))
 
-    return WordTable(encode_words, [end_id], TABLE_WORDS), max(tokenizer.get_vocab_size(), end_id + 1)
+    def encode_words(words: list[str]) -> list[list[int]]:
+        plain = [direct and w.isascii() and w.isalpha() and w.islower() for w in words]
+        # The others are encoded together, because an encoding costs more than a word; a
+        # few thousand at a time, because it holds far more than the ids.
+        others, found = [w for w, p in zip(words, plain) if not p], []
+        for i in range(0, len(others), 2000):
+            part = others[i:i + 2000]
+            encoded = tokenizer.encode(" ".join(part), add_special_tokens=False)
+            begins = np.fromiter((begin for begin, _ in encoded.offsets), np.int64, len(encoded))
+            cuts = [0, *np.searchsorted(begins, np.cumsum([len(w) + 1 for w in part])).tolist()]
+            ids = encoded.ids
+            found += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        rest = iter(found)
+        return [[t.id for t in tokenizer.model.tokenize(w)] if p else next(rest) for w, p in zip(words, plain)]
+
+    small, capital = (tokenizer.encode(letters, add_special_tokens=False).ids for letters in (
+        " ".join(ascii_lowercase), " ".join(ascii_uppercase)))
+    return (WordTable(encode_words, [end_id], TABLE_WORDS), max(tokenizer.get_vocab_size(), end_id + 1),
+            small == capital)
+
+
+def _split(text: str, any_case: bool) -> list[str]:
+    """The words to look up; if case doesn't matter, A-Z become a-z, so that fewer words differ."""
+    if any_case:
+        text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    return WORD_END.sub(r" \g<0>", text).replace("\n", " ").split(" ")
 
 
 def hilbert_key(points: np.ndarray, bits: int) -> np.ndarray:
@@ -94,13 +120,13 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_OF_DOCUMENT
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        table, vocabulary = kept(("packing", zlib.crc32(shared.value.encode()), end_id),
+        table, vocabulary, any_case = kept(("packing", zlib.crc32(shared.value.encode()), end_id),
                                  lambda: _word_table(shared.value, end_id))
         directions, kind = _directions(vocabulary), "<u2" if vocabulary <= 1 << 16 else "<u4"
         for frame in frames:
             texts = frame["text"].fillna("").tolist()
             for part in text_batches(texts):
-                ids, count = table.encode([WORD_END.sub(r" \g<0>", t).replace("\n", " ").split(" ") for t in texts[part]])
+                ids, count = table.encode([_split(t, any_case) for t in texts[part]])
                 first = np.cumsum(count) - count
                 mean = np.add.reduceat(directions[ids], first, axis=0) / count[:, None]
                 grid = ((np.tanh(2 * mean) + 1) * (1 << (BITS - 1))).astype(np.int64)

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
+LONG_WORD, MEAN_CHARS = 64, 16
+
 
 class _Numbers(dict):
     """Numbers words in the order in which they are first looked up."""
@@ -24,18 +26,20 @@ class WordTable:
     """Remembers the ids of words, for tokenizers that never join characters across words.
 
     ``encode_words`` gives the ids of each of a list of words. Words met before
-    are looked up. When the table has grown to ``limit`` words, the quarter that
-    was used most stays, so its size is bounded however many texts pass.
+    are looked up. When the table has grown to ``limit`` words, or to 16 times as
+    many characters, the quarter that was used most stays, without long words, so
+    its size is bounded however many texts pass.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], end: list[int], limit: int = 1_500_000):
         self.encode_words, self.limit = encode_words, limit
         self.known = _Numbers([None])  # None ends a text
         self.flat, self.count = np.array(end, dtype=np.uint32), np.array([len(end)], dtype=np.int32)
-        self.uses = np.array([0])
+        self.uses, self.chars = np.array([0]), 0
 
     def _learn(self) -> None:
         found = self.encode_words(self.known.new)
+        self.chars += sum(map(len, self.known.new))
         self.known.new = []
         self.count = np.r_[self.count, np.fromiter(map(len, found), np.int32, len(found))]
         self.flat = np.r_[self.flat, np.fromiter((i for ids in found for i in ids), np.uint32)]
@@ -43,14 +47,17 @@ class WordTable:
 
     def _trim(self) -> None:
         kept = np.zeros(len(self.uses), bool)
-        kept[np.argsort(-self.uses)[:self.limit // 4]] = kept[0] = True
+        kept[np.argsort(-self.uses)[:self.limit // 4]] = True
+        sizes = np.array([len(word or "") for word in self.known])
+        kept &= sizes <= LONG_WORD
+        kept[0], self.chars = True, int(sizes[kept].sum())
         self.known = _Numbers([word for word, stays in zip(self.known, kept) if stays])
         self.flat = self.flat[np.repeat(kept, self.count)]
         self.count, self.uses = self.count[kept], self.uses[kept]
 
     def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row, and how many each text has; texts are lists of words."""
-        if len(self.known) > self.limit:
+        if len(self.known) > self.limit or self.chars > self.limit * MEAN_CHARS:
             self._trim()
         words: list[str | None] = []
         ends = []
