@@ -7,10 +7,13 @@
 3. Bands of the sketch put texts into buckets; texts of a bucket whose sketches
    agree well enough join a family. Linked texts are in one family except with
    a probability below one in a million.
-4. Inside a family all texts are compared exactly, on their whole sets.
+4. Inside a family all texts are compared exactly, on their whole sets. Only
+   texts of families are sent for this.
 
-Buckets and families of any size are cut into blocks, and each task compares
-two blocks. A task reports which texts hang together, never the single pairs.
+Buckets and families of any size are cut into blocks. The blocks of a family are
+first compared within themselves, with a few of its texts present in every block;
+then only texts that don't hang together with most of the family meet the other
+blocks. A task reports which texts hang together, never the single pairs.
 """
 
 from __future__ import annotations
@@ -20,16 +23,19 @@ from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm.components import connected_components
+from mercato.llm.idfilter import may_be_among
+from mercato.operators.components import connected_components, least_labels
+from mercato.operators.constraints import join_groups
 from mercato.session import materialize
 
 SHINGLE_WORDS, SIMILAR_PERCENT = 5, 80
 SKETCH_BINS = 128
 MISSED_LINKS = 1e-6
-BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 2_000_000
+BLOCK_TEXTS, BLOCK_SHINGLES = 1024, 500_000
+IN_EVERY_BLOCK = 16  # texts of a large family that all of its blocks see
 EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -108,15 +114,18 @@ def _signatures(docs: DataFrame, words: int, rows: int) -> DataFrame:
         run, "doc_id long, n_shingles long, same binary, bands array<long>, sketch binary")
 
 
-def _block_pairs(members: DataFrame, group: str, blocks: str) -> DataFrame:
-    """Deal the rows of each group to the pairs of its blocks; a group of one block stays whole."""
-    own = F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
-    pairs = F.transform(F.sequence(F.lit(0), F.col(blocks).cast("int") - 1),
-                        lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
-    return (members.withColumn("own", own).withColumn("pair", F.explode(pairs))
+def _block_pairs(members: DataFrame, group: str, own: Column, others: Column) -> DataFrame:
+    """Deal each row of a group, which lies in block ``own``, to its pairs with the blocks ``others``."""
+    pairs = F.transform(others, lambda other: F.struct(F.least("own", other).alias("low"), F.greatest("own", other).alias("high")))
+    return (members.withColumn("own", own.cast("int")).withColumn("pair", F.explode(pairs))
             .select("doc_id", F.col(group).alias("group"), "pair.low", "pair.high"))
 
 
+def _up_to(blocks: Column) -> Column:
+    """The numbers of so many blocks, from 0."""
+    return F.sequence(F.lit(0), blocks.cast("int") - 1)
+
+
 def _whole_groups(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
     """Frames of sorted rows, cut so that each task's rows stay together, and where each begins."""
     rest = None
@@ -135,17 +144,6 @@ def _starts(frame: pd.DataFrame) -> np.ndarray:
     return np.flatnonzero(np.r_[len(keys) > 0, (keys[1:] != keys[:-1]).any(axis=1)][:len(keys)])
 
 
-def _merge(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Give joined rows the least label of their cluster."""
-    while (label[left] != label[right]).any():
-        least = np.minimum(label[left], label[right])
-        for side in (left, right):
-            np.minimum.at(label, label[side], least)
-            np.minimum.at(label, side, least)
-        label = label[label]
-    return label
-
-
 def _hanging(ids: np.ndarray, label: np.ndarray) -> pd.DataFrame:
     """A link from each row to the first of its cluster."""
     other = label != np.arange(len(label))
@@ -166,7 +164,7 @@ def _sketch_links(least: float):
                 left = left[label[left] != label[left + step]]
                 left = left[(sketch[left] == sketch[left + step]).mean(axis=1) >= least]
                 if len(left):
-                    label = _merge(label, left, left + step)
+                    label = least_labels(label, left, left + step)
             yield _hanging(frame["doc_id"].to_numpy(), label)
     return run
 
@@ -197,7 +195,7 @@ def _exact_links(words: int, percent: int):
                 part = frame.iloc[begin:end]
                 near = linked([shingle_set(t, words) for t in part["text"]], percent)
                 left, right = np.nonzero(np.triu(near, 1))
-                yield _hanging(part["doc_id"].to_numpy(), _merge(np.arange(len(part)), left, right))
+                yield _hanging(part["doc_id"].to_numpy(), least_labels(np.arange(len(part)), left, right))
     return run
 
 
@@ -206,6 +204,36 @@ def _compare(rows: DataFrame, run) -> DataFrame:
             .mapInPandas(run, "a long, b long"))
 
 
+def _links_in_families(families: DataFrame, texts: DataFrame, compare) -> DataFrame:
+    """Links that connect the texts of each family (``doc_id``, ``family``, ``n_shingles``) as all links would."""
+    sizes = families.groupBy(F.col("family").alias("of")).agg(F.ceil(F.greatest(
+        F.count("doc_id") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+    dealt = join_groups(families, sizes, {"family": "of"}, "inner").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * (BLOCK_TEXTS // IN_EVERY_BLOCK)) == 0
+    seen_in = F.when(everywhere, _up_to(F.col("blocks"))).otherwise(F.array("block"))
+    within = (dealt.withColumn("low", F.explode(seen_in))
+              .select("doc_id", F.col("family").alias("group"), "low", F.col("low").alias("high")))
+    links = materialize(_compare(within.join(texts, "doc_id"), compare), "links_in_blocks")
+
+    # Families of several blocks that don't hang together yet: all but the largest part meet all blocks.
+    large = dealt.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = materialize(large.join(connected_components(links), F.col("doc_id") == F.col("node"), "left")
+                        .select("doc_id", "family", "blocks", "block", F.coalesce("component", "doc_id").alias("part")), "parts")
+    most = (parts.groupBy("family", "part").agg(F.count("doc_id").alias("n")).groupBy(F.col("family").alias("of"))
+            .agg(F.max(F.struct("n", "part")).alias("most"), F.sum("n").alias("all")).where(F.col("all") > F.col("most.n"))
+            .select("of", F.col("most.part").alias("largest"), (F.col("all") - F.col("most.n")).alias("apart"), "all"))
+    open_parts = join_groups(parts, most, {"family": "of"}, "inner").withColumn(
+        "first", F.ceil(F.col("blocks") * F.col("apart") / F.col("all")))
+    in_largest = F.col("part") == F.col("largest")
+    own = F.when(in_largest, F.col("first") + F.col("block")).otherwise(F.pmod(F.xxhash64("doc_id"), F.col("first")))
+    others = F.when(in_largest, _up_to(F.col("first"))).otherwise(_up_to(F.col("first") + F.col("blocks")))
+    across = _block_pairs(open_parts, "family", own, others)
+    return links.union(_compare(across.join(texts, "doc_id"), compare))
+
+
 def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """Group documents (``doc_id``, ``text``) that are near copies of each other.
 
@@ -226,7 +254,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
     bucketed = firsts.select("doc_id", F.explode("bands").alias("bucket"))
     shared = (bucketed.groupBy("bucket").agg(F.count("doc_id").alias("n")).where("n > 1")
               .select("bucket", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks")))
-    in_buckets = _block_pairs(bucketed.join(shared, "bucket"), "bucket", "blocks")
+    place = F.xxhash64("doc_id")
+    in_buckets = _block_pairs(join_groups(bucketed, shared.withColumnRenamed("bucket", "of"), {"bucket": "of"}, "inner"),
+                              "bucket", F.pmod(place, F.col("blocks")), _up_to(F.col("blocks")))
     # Five standard errors below the threshold, so that a linked pair is not turned away.
     share = percent / 100
     least = share - 5 * (share * (1 - share) / SKETCH_BINS) ** 0.5
@@ -235,11 +265,8 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int =
 
     families = materialize(families.select(F.col("node").alias("doc_id"), F.col("component").alias("family"))
                            .join(firsts.select("doc_id", "n_shingles"), "doc_id"), "families")
-    sizes = families.groupBy("family").agg(F.ceil(F.greatest(
-        F.count("doc_id") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    in_families = _block_pairs(families.join(sizes, "family"), "family", "blocks")
-    components = connected_components(
-        _compare(in_families.join(docs.select("doc_id", "text"), "doc_id"), _exact_links(words, percent)))
+    texts = docs.where(may_be_among(families.select("doc_id"), "doc_id")).select("doc_id", "text")
+    components = connected_components(_links_in_families(families, texts, _exact_links(words, percent)))
 
     classes = copies.join(components, copies["first"] == components["node"], "left").select(
         "same", F.coalesce("component", "first").alias("class"))
@@ -254,10 +281,14 @@ def drop_near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, percent: i
 
     Rows without an id stay. Where ids repeat, so do not rows with equal texts.
     """
-    dropped = near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct()
-    rest = docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
-    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1")
-    return rest if repeated.isEmpty() else rest.dropDuplicates(["doc_id", "text"])
+    dropped = materialize(near_duplicates(docs, words, percent).where(~F.col("kept")).select("doc_id").distinct(), "dropped")
+    # Only texts whose id may be among the dropped ones are dealt out to be looked up.
+    asked = F.coalesce(may_be_among(dropped, "doc_id"), F.lit(False))
+    rest = docs.where(~asked).unionByName(docs.where(asked).join(dropped, "doc_id", "left_anti").select(*docs.columns))
+    named = F.col("doc_id").isNotNull()
+    repeated = docs.where(named).groupBy("doc_id").count().where("count > 1")
+    return rest if repeated.isEmpty() else rest.where(~named).unionByName(
+        rest.where(named).dropDuplicates(["doc_id", "text"]))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
