@@ -21,9 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mercato.llm.idfilter import may_hold, shared_filter
 from mercato.llm.wordtable import text_batches
 from mercato.operators.constraints import join_groups
 from mercato.session import materialize
@@ -31,6 +33,7 @@ from mercato.session import materialize
 WINDOW_WORDS, ANCHOR_WORDS = 13, 4
 ANCHOR_DOCUMENTS = 2000  # of an anchor whose stretches stay together
 SHARD_STATES = 100_000
+FILTER_BITS = 1 << 28  # 32 MB
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 STRETCHES = "route long, row long, doc_id long, begin int, words binary, windows int"
 SPANS = "row long, doc_id long, begin int, end int"
@@ -67,19 +70,21 @@ class _Windows:
             self.begin = self.at - (np.cumsum(sizes) - sizes)[self.text]
 
 
-def _anchors(docs: DataFrame, size: int) -> DataFrame:
-    """The distinct anchors of each document's windows."""
+def _anchors(docs: DataFrame, size: int, among: Broadcast | None = None) -> DataFrame:
+    """The distinct anchors of each document's windows, without those that the filter ``among`` rules out."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             texts = frame["text"].tolist()
             for part in text_batches(["" if t is None else t for t in texts]):
                 found = _Windows(texts[part], size)
                 new = np.r_[True, (found.anchor[1:] != found.anchor[:-1]) | (found.text[1:] != found.text[:-1])][:len(found.text)]
+                if among is not None:
+                    new[new] = may_hold(among.value, found.anchor[new])
                 cuts = np.searchsorted(found.text[new], np.arange(1, part.stop - part.start))
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[part],
                                     "anchors": [np.unique(a) for a in np.split(found.anchor[new], cuts)]})
 
-    return docs.mapInPandas(run, "doc_id long, anchors array<long>")
+    return docs.mapInPandas(run, "doc_id long, anchors array<long>").select("doc_id", F.explode("anchors").alias("anchor"))
 
 
 def _stretches(size: int):
@@ -235,9 +240,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     # The texts are dealt out by id once; both joins below use that one shuffle.
     named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     row = F.xxhash64("doc_id", "text")  # tells rows apart that share an id
-    anchors = materialize(_anchors(named, window), "anchors").select("doc_id", F.explode("anchors").alias("anchor"))
-    held = (anchors.groupBy(F.col("anchor").alias("of")).agg(F.count("doc_id").alias("n")).where("n > 1")
-            .select("of", (F.col("n") > ANCHOR_DOCUMENTS).alias("frequent")))
+    held = materialize(_anchors(named, window).groupBy(F.col("anchor").alias("of")).agg(F.count("doc_id").alias("n"))
+                       .where("n > 1").select("of", (F.col("n") > ANCHOR_DOCUMENTS).alias("frequent")), "anchors")
+    # Finding the anchors again costs less than keeping all of them, most of which nobody shares.
+    anchors = _anchors(named, window, shared_filter(held.select("of"), FILTER_BITS))
     shared = (join_groups(anchors, held, {"anchor": "of"}, "inner").groupBy("doc_id")
               .agg(F.collect_list(F.struct("anchor", "frequent")).alias("shared")))
     stretches = (named.join(shared, "doc_id")
