@@ -21,6 +21,7 @@ from mercato.llm.workers import kept
 DIMENSIONS = 512
 LETTERS = 4093  # letters are told apart by their code point modulo this prime
 PER_LANGUAGE = 2000
+TRIPLES = 8192  # bound at once
 UNKNOWN = "und"
 LEAST_SHARE = 0.5
 
@@ -52,9 +53,15 @@ def _add_profiles(texts: list[str], out: np.ndarray, seen: np.ndarray) -> None:
     code, triples = pd.factorize(triple[inside])
     if not len(triples):
         return
-    count = np.bincount(owner[:-2][inside] * len(triples) + code, minlength=len(texts) * len(triples))
-    bound = first[triples >> 26] * second[(triples >> 13) & 8191] * third[triples & 8191]
-    out += count.reshape(len(texts), -1).astype(np.float32) @ bound
+    owner = owner[:-2][inside]
+    order = np.argsort(code, kind="stable") if len(triples) > TRIPLES else np.arange(len(code))
+    owner, code = owner[order], code[order]
+    for begin in range(0, len(triples), TRIPLES):  # texts with very many letters have very many triples
+        some = triples[begin:begin + TRIPLES]
+        a, b = np.searchsorted(code, [begin, begin + TRIPLES]) if len(triples) > TRIPLES else (0, len(code))
+        count = np.bincount(owner[a:b] * len(some) + code[a:b] - begin, minlength=len(texts) * len(some))
+        bound = first[some >> 26] * second[(some >> 13) & 8191] * third[some & 8191]
+        out += count.reshape(len(texts), -1).astype(np.float32) @ bound
 
 
 def text_profiles(texts: list[str | None], chars: int = 400_000,

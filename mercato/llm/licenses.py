@@ -10,16 +10,19 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Public licence notices, by SPDX identifier where there is one. Words in braces must all be there.
+# Most notices are just the licence's name and version, since any verb may stand before them.
 NOTICES = [
-    ("MIT", "Released under the {MIT License}."),
+    ("MIT", "the {MIT License}"),
+    ("MIT", "{MIT License} Copyright"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files, to deal in the Software without restriction"),
-    ("Apache-2.0", "Licensed under the {Apache License, Version 2.0}"),
-    ("Apache-1.1", "Licensed under the {Apache Software License, Version 1.1}"),
+    ("Apache-2.0", "{Apache License, Version 2.0}"),
+    ("Apache-2.0", "{Apache License 2.0}"),
+    ("Apache-1.1", "{Apache Software License, Version 1.1}"),
     # All BSD licences open like this; the clauses after it say which one it is.
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted "
             "provided that the following conditions are met"),
@@ -35,21 +38,21 @@ NOTICES = [
             "hereby {granted, provided that the above copyright notice}"),
     ("0BSD", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
              "hereby {granted. The software is provided}"),
-    ("MPL-2.0", "subject to the terms of the {Mozilla Public License, v. 2.0}"),
-    ("MPL-1.1", "subject to the terms of the {Mozilla Public License, v. 1.1}"),
-    ("MPL-1.1", "subject to the {Mozilla Public License Version 1.1}"),
-    ("EPL-1.0", "under the terms of the {Eclipse Public License v1.0}"),
-    ("EPL-2.0", "under the terms of the {Eclipse Public License v2.0}"),
-    ("EPL-2.0", "under the terms of the {Eclipse Public License 2.0}"),
-    ("CDDL-1.0", "under the terms of the {Common Development and Distribution License, Version 1.0}"),
-    ("EUPL-1.2", "Licensed under the {EUPL, Version 1.2}"),
-    ("BSL-1.0", "Distributed under the {Boost Software License, Version 1.0}"),
-    ("Artistic-2.0", "under the terms of the {Artistic License 2.0}"),
-    ("OFL-1.1", "licensed under the {SIL Open Font License, Version 1.1}"),
+    ("MPL-2.0", "{Mozilla Public License, v. 2.0}"),
+    ("MPL-1.1", "{Mozilla Public License, v. 1.1}"),
+    ("MPL-1.1", "{Mozilla Public License Version 1.1}"),
+    ("EPL-1.0", "{Eclipse Public License v1.0}"),
+    ("EPL-2.0", "{Eclipse Public License v2.0}"),
+    ("EPL-2.0", "{Eclipse Public License 2.0}"),
+    ("CDDL-1.0", "{Common Development and Distribution License, Version 1.0}"),
+    ("EUPL-1.2", "{EUPL, Version 1.2}"),
+    ("BSL-1.0", "{Boost Software License, Version 1.0}"),
+    ("Artistic-2.0", "{Artistic License 2.0}"),
+    ("OFL-1.1", "{SIL Open Font License, Version 1.1}"),
     ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, "
              "and to alter it and redistribute it freely"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
-    ("CC0-1.0", "Licensed under {CC0 1.0}"),
+    ("CC0-1.0", "{CC0 1.0}"),
     ("CC0-1.0", "{Creative Commons CC0 1.0} Universal"),
     ("CC0-1.0", "{CC0 1.0 Universal} Public Domain Dedication"),
     ("proprietary", "All rights reserved."),
@@ -58,8 +61,9 @@ for _name, _family, _version in [
         ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
         ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3")]:
     NOTICES += [
-        (_name, f"licensed under the {{GNU {_family} Public License, version {_version}}}"),
-        (_name, f"licensed under the {{GNU {_family} Public License v{_version}}}"),
+        (_name, f"{{GNU {_family} Public License, version {_version}}}"),
+        (_name, f"{{GNU {_family} Public License v{_version}}}"),
+        (_name, f"under the {{{_name.split('-')[0]}v{_version}}}"),
         (_name, f"redistribute it and/or modify it under the terms of the {{GNU {_family} Public License}} as published "
                 f"by the Free Software Foundation, either {{version {_version} of the License}}")]
 for _terms, _title in [
@@ -67,8 +71,8 @@ for _terms, _title in [
         ("BY-ND", "Attribution-NoDerivatives"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
     for _version in ("2.0", "2.5", "3.0", "4.0"):
-        NOTICES += [(f"CC-{_terms}-{_version}", f"Licensed under {{CC {_terms} {_version}}}"),
-                    (f"CC-{_terms}-{_version}", f"licensed under a {{Creative Commons {_title} {_version}}}")]
+        NOTICES += [(f"CC-{_terms}-{_version}", f"{{CC {_terms} {_version}}}"),
+                    (f"CC-{_terms}-{_version}", f"{{Creative Commons {_title} {_version}}}")]
 # Source files often name their licence by its identifier only.
 NOTICES += [(_name, f"{{SPDX-License-Identifier: {_name}}}")
             for _name in sorted({name for name, _ in NOTICES} - {"BSD", "proprietary"})]
@@ -144,7 +148,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
     from 1. What a notice has in braces must be there whole, so that another
     version or family isn't taken for it. Case and punctuation don't count. A text may name several licences;
     one that names none, or is NULL or empty, has no row, and rows that repeat
-    an id are reported together.
+    an id are reported together. ``proprietary`` stands only where no licence is named.
 
     Every match needs one of a few telling words, so only windows that hold one
     are looked up; this loses no match.
@@ -171,8 +175,11 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES,
              .join(F.broadcast(pieces), "band").join(F.broadcast(known.select("notice", "license", "needed", "wanted")), "notice")
              .where(F.rlike(F.array_join("around", " "), F.col("needed"))))
     share = F.size(F.array_intersect("wanted", _shingles(F.col("around")))) / F.size("wanted")
-    return (found.withColumn("share", share).where(F.col("share") >= contained).groupBy("doc_id", "license")
-            .agg(F.max("share").alias("contained"), F.min("at").alias("first_word")))
+    named = (found.withColumn("share", share).where(F.col("share") >= contained).groupBy("doc_id", "license")
+             .agg(F.max("share").alias("contained"), F.min("at").alias("first_word")))
+    licensed = F.max(F.col("license") != "proprietary").over(Window.partitionBy("doc_id"))  # a few rows each
+    return (named.withColumn("licensed", licensed).where((F.col("license") != "proprietary") | ~F.col("licensed"))
+            .drop("licensed"))
 
 
 def _longest(notices: list[tuple[str, str]]) -> int:

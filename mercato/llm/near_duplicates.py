@@ -210,7 +210,7 @@ def _links_in_families(families: DataFrame, texts: DataFrame, compare) -> DataFr
         F.count("doc_id") / BLOCK_TEXTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     dealt = join_groups(families, sizes, {"family": "of"}, "inner").withColumn(
         "block", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * (BLOCK_TEXTS // IN_EVERY_BLOCK)) == 0
+    everywhere = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * max(1, BLOCK_TEXTS // IN_EVERY_BLOCK)) == 0
     seen_in = F.when(everywhere, _up_to(F.col("blocks"))).otherwise(F.array("block"))
     within = (dealt.withColumn("low", F.explode(seen_in))
               .select("doc_id", F.col("family").alias("group"), "low", F.col("low").alias("high")))

@@ -36,6 +36,7 @@ SHORT = "passcode"
 SHORTEST = 4
 KINDS = [*(k.name for k in BASE), SHORT, LOGIN.name, ENDPOINT.name, SCOPE_END.name]
 REACH = 200
+MATCH_BLOCK = 256
 MASK = "[SECRET]"
 SPANS = "array<struct<start:int,rank:int,end:int>>"
 
@@ -44,7 +45,8 @@ def _matches(text: Column, kind: Kind) -> Column:
     """Leftmost non-overlapping matches as (start, end, size of the group), in code points.
 
     What lies between the matches comes from splitting the text at them, and the
-    lengths of both add up to the positions.
+    lengths of both add up to the positions. They are added up block by block,
+    since each addition copies what its block has so far.
     """
     lengths = F.arrays_zip(
         F.transform(F.split(text, kind.pattern), F.length).alias("gap"),
@@ -58,8 +60,18 @@ def _matches(text: Column, kind: Kind) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), part["size"].alias("size"))
         return F.struct(end.alias("at"), F.array_append(seen["spans"], span).alias("spans"))
 
-    found = F.aggregate(F.filter(lengths, lambda part: part["whole"].isNotNull()),
-                        F.struct(F.lit(0).alias("at"), empty.alias("spans")), add, lambda seen: seen["spans"])
+    def add_block(done: Column, block: Column) -> Column:
+        before = F.coalesce(F.try_element_at(done, F.lit(-1))["at"], F.lit(0))
+        return F.array_append(done, F.aggregate(block, F.struct(before.alias("at"), empty.alias("spans")), add))
+
+    def in_blocks(parts: Column) -> Column:
+        begins = F.sequence(F.lit(1), F.greatest(F.size(parts), F.lit(1)), F.lit(MATCH_BLOCK))
+        return F.transform(begins, lambda begin: F.slice(parts, begin, MATCH_BLOCK))
+
+    parts = F.filter(lengths, lambda part: part["whole"].isNotNull())
+    blocks = F.flatten(F.transform(F.array(parts), in_blocks))  # the array makes Spark search the text only once
+    found = F.flatten(F.aggregate(blocks, F.array().cast("array<struct<at:int,spans:array<struct<start:int,end:int,size:int>>>>"),
+                                  add_block)["spans"])
     return F.when(text.rlike(kind.pattern), found).otherwise(empty)
 
 
@@ -145,11 +157,11 @@ def mask_secrets(docs: DataFrame, mask: str = MASK) -> DataFrame:
 
     def cover(seen: Column, span: Column) -> Column:
         hidden = F.when(span["start"] >= seen["at"], F.concat(
-            seen["text"], F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.lit(mask)))
+            seen["text"], F.array(F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), F.lit(mask))))
         return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), hidden.otherwise(seen["text"]).alias("text"))
 
-    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cover,
-                         lambda seen: F.concat(seen["text"], F.substring(text, seen["at"] + 1, F.length(text))))
+    masked = F.aggregate("spans", F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("text")), cover,
+                         lambda seen: F.concat(F.array_join(seen["text"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
     rows = docs.select(F.struct(*docs.columns).alias("row"))
     same = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (
         F.xxhash64(F.coalesce(text, F.lit(""))) == F.col("text_hash"))

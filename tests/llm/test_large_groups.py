@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from mercato.llm import near_duplicates
+from mercato.llm import language, licenses, near_duplicates, secrets
 from mercato.llm.idfilter import may_be_among
 from mercato.llm.wordtable import WordTable
 
@@ -54,3 +54,35 @@ def test_long_words_are_not_kept():
         ids, count = table.encode(texts)
         assert ids.tolist() == [n for i in range(begin, begin + 10) for n in (5000 + i, 5, 0)]
         assert np.all(count == 3) and sum(len(w or "") for w in table.known) < 16_000 + 60_000
+
+
+def test_many_matches_in_a_text(spark):
+    # Invented values, made up for the test.
+    values = [f"{i:016x}" for i in range(20_000)]
+    text = "é " + " ".join(values)
+    row = secrets.find_secrets(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).where("doc_id = 1").first()
+    assert [text[s.start:s.end] for s in row.base] == values
+
+
+@pytest.mark.parametrize("text,expected", [
+    ("This project is licensed under the MIT License.", {"MIT"}),
+    ("MIT License\n\nCopyright (c) 2020", {"MIT"}),
+    ("It is licensed under the Apache License 2.0", {"Apache-2.0"}),
+    ("licensed under the Creative Commons Attribution 4.0 terms", {"CC-BY-4.0"}),
+    ("You may use it under the GPLv3.", {"GPL-3.0"}),
+    ("GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007", {"GPL-3.0"}),
+    ("Copyright 2001. All rights reserved. Redistribution and use in source and binary forms, with or without modification, "
+     "are permitted provided that the following conditions are met:", {"BSD"}),
+    ("Copyright 2001. All rights reserved.", {"proprietary"}), ("a license to fish", set())])
+def test_usual_wordings(spark, text, expected):
+    found = licenses.find_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert {r.license for r in found.collect()} == expected
+
+
+def test_profile_of_a_text_with_many_letters(monkeypatch):
+    rng = random.Random(2)
+    texts = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(5000)), "plain words", "", "Straße und Haus"]
+    whole, _ = language.text_profiles(texts)
+    monkeypatch.setattr(language, "TRIPLES", 100)
+    parts, _ = language.text_profiles(texts)
+    assert np.allclose(whole, parts, atol=1e-5)
