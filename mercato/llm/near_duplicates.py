@@ -6,7 +6,7 @@
 2. Texts with equal sets are one node from here on.
 3. Bands of the sketch put texts into buckets; texts of a bucket whose sketches
    agree well enough join a family. Linked texts are in one family except with
-   a probability below one in a million.
+   a probability of a few in a million.
 4. Inside a family all texts are compared exactly, on their whole sets. Only
    texts of families are sent for this.
 
