@@ -23,7 +23,8 @@ from mercato.llm.ranges import range_bounds, range_count, range_of
 RUN = re.compile(r"(?:\S+\s*|\s+){1,8}")
 LOWEST_ID = -(1 << 63)
 COMPARED = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
-            "edited_fingerprint string, near_edited double, near_next double")
+            "edited_fingerprint string, near_edited double, near_next double, "
+            "edit_start long, edit_end long")
 
 
 class Node(NamedTuple):
@@ -88,6 +89,41 @@ def likeness(left: Node, right: Node) -> float:
     return 2 * shared_chars(left, right) / (left.chars + right.chars)
 
 
+def _same_chars(left: Node, right: Node, side: int) -> int:
+    """Characters before (``side`` 0) or after (``side`` -1) the branches in which two trees differ."""
+    chars = 0
+    while left.below and right.below:
+        ours, theirs = (left.below, right.below) if side == 0 else (left.below[::-1], right.below[::-1])
+        # A paragraph's line break isn't a branch of its own; it follows the words.
+        chars += 0 if side == 0 else right.chars - sum(n.chars for n in theirs)
+        pair = None
+        for pair in zip(ours, theirs):
+            if pair[0].digest != pair[1].digest:
+                break
+            chars += pair[1].chars
+            pair = None
+        if pair is None:
+            return chars
+        left, right = pair
+    return chars
+
+
+def edited_part(left: Node, right: Node) -> tuple[int, int] | None:
+    """Start and end of the part of the right text outside which both texts are equal.
+
+    Only branches that differ are visited. The part is made of whole runs of
+    words, so it can begin or end a few words beyond the edit itself. Equal
+    texts have none; where text was only taken out, the part may be empty.
+    """
+    if left.digest == right.digest:
+        return None
+    # The last paragraph counts a line break that the text doesn't have.
+    start, length = _same_chars(left, right, 0), right.chars - 1
+    start = min(start, length, left.chars - 1)
+    after = max(_same_chars(left, right, -1) - 1, 0)
+    return start, length - min(after, length - start, left.chars - 1 - start)
+
+
 def compare_with_next(docs: DataFrame) -> DataFrame:
     """Fingerprint each document (``doc_id``, ``text``) and an edited copy of it.
 
@@ -96,8 +132,9 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
     last half replaced by as many characters from the start of the next one. A
     NULL text is empty, a missing id comes after all others, and rows with equal
     ids follow each other by text. Returns doc_id, n_chars, edited_sha256, both
-    fingerprints, and how alike the fingerprint is to those of the edited text
-    and of the next document.
+    fingerprints, how alike the fingerprint is to those of the edited text and
+    of the next document, and the characters of the edited text (end exclusive)
+    outside which it equals the document, both NULL where nothing changed.
 
     Each range of ids also receives the first row of the range after it, so
     texts are shuffled once.
@@ -127,7 +164,8 @@ def _compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if waiting:
                 out.append(_row(*waiting, text, tree))
             waiting = None if lead else (doc_id, text, tree)
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in COMPARED.split(", ")]).astype({"doc_id": "Int64"})
+        yield pd.DataFrame(out, columns=[c.split()[0] for c in COMPARED.split(", ")]).astype(
+            {"doc_id": "Int64", "edit_start": "Int64", "edit_end": "Int64"})
 
 
 def _row(doc_id: int, text: str, tree: Node, next_text: str, next_tree: Node) -> tuple:
@@ -136,7 +174,8 @@ def _row(doc_id: int, text: str, tree: Node, next_text: str, next_tree: Node) ->
     edited_tree = merkle_tree(edited)
     return (None if pd.isna(doc_id) else int(doc_id), len(text),
             sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(), tree.digest.hex(),
-            edited_tree.digest.hex(), likeness(tree, edited_tree), likeness(tree, next_tree))
+            edited_tree.digest.hex(), likeness(tree, edited_tree), likeness(tree, next_tree),
+            *(edited_part(tree, edited_tree) or (None, None)))
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

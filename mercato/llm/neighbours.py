@@ -2,8 +2,10 @@
 
 Vectors are spread over shards of bounded size. Each shard is a hierarchy of
 graphs, stored as flat neighbour arrays: the lowest holds all its vectors, each
-higher one a random sixteenth of the one below. A search walks down from the top
-and keeps the best candidates of the lowest graph; shard results are merged.
+higher one a random sixteenth of the one below and a point of each of its separate
+parts, so that a tight group far from all others has a way in. A search looks
+through the highest graph, walks down from there and keeps the best candidates of
+the lowest one; shard results are merged.
 
 A shard's graphs are built in one go, from its vectors' exact neighbours,
 instead of by inserting vectors one after the other.
@@ -66,6 +68,23 @@ def build_links(points: np.ndarray) -> np.ndarray:
     return links
 
 
+def separate_parts(links: np.ndarray) -> np.ndarray:
+    """The first point of each part of a graph that no links in both directions join to the rest."""
+    n = len(links)
+    source, column = np.nonzero(links >= 0)
+    target = links[source, column].astype(np.int64)
+    mutual = np.isin(source * n + target, target * n + source)
+    source, target = source[mutual], target[mutual]
+    part = np.arange(n)
+    while True:
+        least = part.copy()
+        np.minimum.at(least, part[source], part[target])
+        least = least[least]
+        if (least == part).all():
+            return np.unique(part)
+        part = least[part]
+
+
 def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray, beam: int) -> np.ndarray:
     """The best ``beam`` points found for each query, from the points in ``start``; -1 where fewer.
 
@@ -97,6 +116,12 @@ def walk(points: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.n
         fresh[:, 1:][fresh[:, 1:] == fresh[:, :-1]] = -1
 
 
+def best_of_all(points: np.ndarray, queries: np.ndarray, beam: int) -> np.ndarray:
+    """The best ``beam`` points for each query, or all points where fewer, in no order."""
+    beam = min(beam, len(points))
+    return np.argpartition(-(queries @ points.T), beam - 1, axis=1)[:, :beam]
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     """Vectors that take part: id, v, and norm. The most common length counts as the right one."""
     v = F.col(vector_col).cast("array<double>")
@@ -127,10 +152,13 @@ def build_index(rows: DataFrame, nearest: int, shard_vectors: int = SHARD_VECTOR
         chance, members, levels, links = np.random.default_rng(3), np.arange(len(points)), [], []
         while True:
             levels.append(members.astype("<i4").tobytes())
-            links.append(build_links(points[members]).astype("<i4").tobytes())
-            if len(members) <= STEP_DOWN:
+            graph = build_links(points[members])
+            links.append(graph.astype("<i4").tobytes())
+            apart = members[separate_parts(graph)]
+            above = np.union1d(apart, chance.choice(members, max(1, len(members) // STEP_DOWN), replace=False))
+            if len(members) <= STEP_DOWN or 2 * len(above) > len(members):
                 break
-            members = np.sort(chance.choice(members, max(1, len(members) // STEP_DOWN), replace=False))
+            members = above
         count = frame["ids"].map(len)
         return pd.DataFrame({"shard": frame["shard"].iloc[:1], "ids": [np.concatenate(frame["ids"].tolist()).astype("<i8").tobytes()],
                              "copies": [count.to_numpy("<i4").tobytes()], "vectors": [vectors.astype("<f8").tobytes()],
@@ -143,13 +171,16 @@ def build_index(rows: DataFrame, nearest: int, shard_vectors: int = SHARD_VECTOR
 def search_shard(index: pd.Series, ids: np.ndarray, queries: np.ndarray, nearest: int) -> pd.DataFrame:
     """The nearest vectors of one shard for each query, but for the query itself."""
     vectors = np.frombuffer(index["vectors"], "<f8").reshape(-1, queries.shape[1])
-    start = np.zeros((len(queries), 1), np.int64)
+    start = None
     points, asked = vectors.astype(np.float32), queries.astype(np.float32)
     for level in range(len(index["levels"]) - 1, -1, -1):
         members = np.frombuffer(index["levels"][level], "<i4")
         links = np.frombuffer(index["links"][level], "<i4").reshape(len(members), -1)
-        start = np.concatenate([walk(points[members], links, asked[i:i + 512], start[i:i + 512], BEAM if not level else 16)
-                                for i in range(0, len(asked), 512)])
+        beam, blocks = 16 if level else BEAM, range(0, len(asked), 512)
+        if start is None:
+            start = np.concatenate([best_of_all(points[members], asked[i:i + 512], beam) for i in blocks])
+        else:
+            start = np.concatenate([walk(points[members], links, asked[i:i + 512], start[i:i + 512], beam) for i in blocks])
         if level:
             below = np.frombuffer(index["levels"][level - 1], "<i4")
             start = np.where(start >= 0, np.searchsorted(below, members[start]), -1)
