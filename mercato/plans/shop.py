@@ -22,6 +22,7 @@ from mercato.operators.ordering import rank_small
 from mercato.operators.profiling import most_common
 from mercato.session import new_run_dir
 from mercato.sources.files import read_date_range, write_date_clustered
+from mercato.sources.layouts import read_interleaved, write_interleaved
 from mercato.sources.tables import SCHEMAS, read_table
 
 
@@ -333,6 +334,29 @@ def orders_date_clustered(spark: SparkSession, tables_dir: str, lo: str = "2024-
     return read_date_range(spark, out, SCHEMAS["shop_orders"], "order_date", lo, hi)
 
 
+def latest_order_context(spark: SparkSession, tables_dir: str, days: int = 7, num_files: int | None = None) -> DataFrame:
+    """What surrounds the latest order: all orders of its last ``days`` days, and all orders of its customer.
+
+    Both are read from a copy of the orders laid out by date and customer, each
+    from the few files that can hold them. ``lookup`` says which of the two a row
+    answers; an order can answer both. The latest order is the one with the
+    greatest date, then id, then customer, among those with a date and a customer.
+    """
+    orders = _t(spark, tables_dir, "shop_orders")
+    latest = orders.where("order_date IS NOT NULL AND customer_id IS NOT NULL").agg(
+        F.max(F.struct("order_date", "order_id", "customer_id")).alias("o")).select("o.*").first()
+    if latest["order_date"] is None:
+        return orders.limit(0).select(F.lit("").alias("lookup"), "*")
+    out = new_run_dir(spark, "latest_order_context")
+    write_interleaved(orders, ["order_date", "customer_id"], out,
+                      num_files or int(spark.conf.get("spark.sql.shuffle.partitions", "200")))
+    lookups = {"latest_days": {"order_date": (latest["order_date"] - dt.timedelta(days - 1), latest["order_date"])},
+               "customer": {"customer_id": (latest["customer_id"], latest["customer_id"])}}
+    found = [read_interleaved(spark, out, SCHEMAS["shop_orders"], wanted).select(F.lit(name).alias("lookup"), "*")
+             for name, wanted in lookups.items()]
+    return found[0].unionAll(found[1])
+
+
 def count_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of orders."""
     return _t(spark, tables_dir, "shop_orders").agg(F.count(F.lit(1)).alias("total_orders"))

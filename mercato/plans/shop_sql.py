@@ -216,3 +216,14 @@ FROM periods p JOIN lines l ON l.product_id = p.product_id AND l.order_date >= p
                             AND (p.valid_to IS NULL OR l.order_date <= p.valid_to)
 JOIN shop_order_items i ON i.item_id = l.item_id
 WHERE l.unit_price <> p.unit_price"""
+
+LATEST_ORDER_CONTEXT_SQL = """
+WITH latest AS (
+  SELECT order_date AS latest_date, customer_id AS latest_customer FROM shop_orders
+  WHERE order_date IS NOT NULL AND customer_id IS NOT NULL
+  ORDER BY order_date DESC, order_id DESC NULLS LAST, customer_id DESC LIMIT 1)
+SELECT 'latest_days' AS lookup, o.* FROM shop_orders o, latest
+WHERE order_date BETWEEN latest_date - 6 AND latest_date
+UNION ALL
+SELECT 'customer' AS lookup, o.* FROM shop_orders o, latest WHERE customer_id = latest_customer
+"""
