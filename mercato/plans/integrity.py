@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mercato.operators import constraints as C
 from mercato.operators.constraints import Rule
+from mercato.operators.tracked_rules import apply_change
 from mercato.session import materialize, new_run_dir
 from mercato.sources.tables import PRIMARY_KEYS, read_table
 
@@ -205,3 +206,18 @@ def orphan_cascade_cleanup(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines.write.mode("errorifexists").parquet(f"{out}/shop_order_items")
     removed.write.mode("errorifexists").parquet(f"{out}/removed")
     return spark.read.parquet(f"{out}/removed")
+
+
+def staged_load_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which declared rules would be broken or mended by loading all staged rows as they are.
+
+    The staged sign-ups, orders and lines are counted against the shop's tables.
+    A repeated key or email, an order without its customer and the like appear
+    with the rows that break the rule before and after; so does a missing
+    customer who has now signed up.
+    """
+    store = new_run_dir(spark, "staged_load_preview")
+    apply_change(spark, store, shop_rules(), shop_tables(spark, tables_dir))
+    staged = {"shop_customers": "signups", "shop_orders": "batch_orders", "shop_order_items": "batch_items"}
+    return apply_change(spark, store, shop_rules(),
+                        {table: read_table(spark, tables_dir, name) for table, name in staged.items()})

@@ -91,3 +91,47 @@ WHERE (order_id IS NOT NULL
        AND NOT EXISTS (SELECT 1 FROM kept_orders k WHERE k.order_id = i.order_id))
    OR (product_id IS NOT NULL
        AND NOT EXISTS (SELECT 1 FROM shop_products p WHERE p.product_id = i.product_id))"""
+
+STAGED_LOAD_PREVIEW_SQL = """
+WITH customers AS (
+  SELECT customer_id, email, 0 AS staged FROM shop_customers
+  UNION ALL SELECT customer_id, email, 1 FROM signups),
+orders AS (
+  SELECT order_id, customer_id, 0 AS staged FROM shop_orders
+  UNION ALL SELECT order_id, customer_id, 1 FROM batch_orders),
+items AS (
+  SELECT item_id, order_id, product_id, 0 AS staged FROM shop_order_items
+  UNION ALL SELECT item_id, order_id, product_id, 1 FROM batch_items),
+keys AS (
+  SELECT 'shop_customers' AS t, 'pk_shop_customers' AS r, 'primary_key' AS k, customer_id::VARCHAR AS v, staged FROM customers
+  UNION ALL SELECT 'shop_orders', 'pk_shop_orders', 'primary_key', order_id::VARCHAR, staged FROM orders
+  UNION ALL SELECT 'shop_order_items', 'pk_shop_order_items', 'primary_key', item_id::VARCHAR, staged FROM items
+  UNION ALL SELECT 'shop_customers', 'uq_customers_email', 'unique', email, staged FROM customers WHERE email IS NOT NULL),
+repeats AS (
+  SELECT t, r, k, v, count(*) FILTER (staged = 0) AS b, count(*) AS a FROM keys GROUP BY ALL),
+refs AS (
+  SELECT 'shop_orders' AS t, 'fk_orders_customer' AS r, customer_id AS v, staged,
+         customer_id IN (SELECT customer_id FROM shop_customers WHERE customer_id IS NOT NULL) AS was,
+         customer_id IN (SELECT customer_id FROM customers WHERE customer_id IS NOT NULL) AS known FROM orders
+  UNION ALL
+  SELECT 'shop_order_items', 'fk_order_items_order', order_id, staged,
+         order_id IN (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL),
+         order_id IN (SELECT order_id FROM orders WHERE order_id IS NOT NULL) FROM items
+  UNION ALL
+  SELECT 'shop_order_items', 'fk_order_items_product', product_id, staged,
+         product_id IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL),
+         product_id IN (SELECT product_id FROM shop_products WHERE product_id IS NOT NULL) FROM items),
+alone AS (
+  SELECT 'nn_customers_email' AS r, 'not_null' AS k, customer_id, staged FROM customers WHERE email IS NULL
+  UNION ALL SELECT 'len_customers_email', 'length', customer_id, staged FROM customers WHERE length(email) > 100),
+found AS (
+  SELECT t, r, k, v, CASE WHEN b > 1 OR (v IS NULL AND k = 'primary_key') THEN b ELSE 0 END AS rows_before,
+         CASE WHEN a > 1 OR (v IS NULL AND k = 'primary_key') THEN a ELSE 0 END AS rows_after FROM repeats
+  UNION ALL
+  SELECT t, r, 'foreign_key', v::VARCHAR, count(*) FILTER (staged = 0 AND NOT was), count(*) FILTER (NOT known)
+  FROM refs WHERE v IS NOT NULL GROUP BY ALL
+  UNION ALL
+  SELECT 'shop_customers', r, k, customer_id::VARCHAR, count(*) FILTER (staged = 0), count(*) FROM alone GROUP BY ALL)
+SELECT t AS table_name, r AS rule, k AS kind, v AS value, rows_before, rows_after
+FROM found WHERE rows_before <> rows_after
+"""
