@@ -28,7 +28,7 @@ from mercato.llm.workers import kept
 SPACE = "▁"  # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10.0
 BYTE_PAIR = 2  # number of this model type in SentencePiece's files
-PAIRS_KEPT = 1_000_000
+TABLE_WORDS, PAIRS_KEPT, STRETCH = 400_000, 1_000_000, 100_000
 NEVER = float("-inf")
 Edge = list[tuple[str, float]]
 
@@ -83,7 +83,7 @@ class PieceCoder:
         joined = any("\n" in piece or re.search(f"[^{SPACE}]{SPACE}", piece) for piece, _, _ in vocabulary.pieces)
         self.words = re.compile(r"(?s).+" if joined else r"\n| *[^ \n]+| +")
         ways = self._merged_ways if vocabulary.merges else self._best_ways
-        self.table = WordTable(lambda words: [self._ids(w, ways) for w in words], [])
+        self.table = WordTable(lambda words: [self._ids(w, ways) for w in words], [], TABLE_WORDS)
 
     def _ids(self, word: str, ways: Callable[[str], list[tuple[int, int]]]) -> list[int]:
         text = word.replace(SPACE, "\0").replace(" ", SPACE)
@@ -178,12 +178,24 @@ class PieceCoder:
             merges.append((best, parts[0], parts[-1]))
         return parts, merges
 
+    def _split(self, text: str) -> Iterator[str]:
+        """Words of a text, found in one stretch of it after the other."""
+        begin = 0
+        while begin < len(text):
+            found = self.words.findall(text, begin, begin + STRETCH)
+            if begin + STRETCH < len(text):
+                # The last word may go on after the stretch.
+                found = found[:-1] or [self.words.match(text, begin).group()]
+            yield from found
+            begin += sum(map(len, found))
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        ids, count = self.table.encode([self.words.findall(" " + t) if t else [] for t in texts])
+        ids, count = self.table.encode(self._split(" " + t if t else "") for t in texts)
         return np.split(ids.astype(np.int32), np.cumsum(count)[:-1])
 
     def decode(self, ids: np.ndarray) -> str:
-        return b"".join(map(self.bytes.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
+        spelled = [b"".join(map(self.bytes.__getitem__, ids[i:i + STRETCH].tolist())) for i in range(0, len(ids), STRETCH)]
+        return b"".join(spelled).decode("utf-8", "replace")[1:]
 
 
 def _coder(vocabulary: Vocabulary) -> PieceCoder:

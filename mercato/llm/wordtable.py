@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 
-LONG_WORD, MEAN_CHARS = 64, 16
+LONG_WORD, MEAN_CHARS, BLOCK_WORDS = 64, 16, 200_000
 
 
 class _Numbers(dict):
@@ -55,24 +56,24 @@ class WordTable:
         self.flat = self.flat[np.repeat(kept, self.count)]
         self.count, self.uses = self.count[kept], self.uses[kept]
 
-    def encode(self, texts: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids in a row, and how many each text has; texts are lists of words."""
+    def encode(self, texts: Iterable[Iterable[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """All ids in a row, and how many each text has; texts are words in order, which aren't held."""
         if len(self.known) > self.limit or self.chars > self.limit * MEAN_CHARS:
             self._trim()
-        words: list[str | None] = []
-        ends = []
-        for text in texts:
-            words += text
-            words.append(None)
-            ends.append(len(words))
-        index = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        words = chain.from_iterable(chain(text, (None,)) for text in texts)
+        index = np.fromiter(map(self.known.__getitem__, words), np.int32)
         if self.known.new:
             self._learn()
         self.uses += np.bincount(index, minlength=len(self.uses))
-        first, count = np.cumsum(self.count) - self.count, self.count[index]
+        first = np.cumsum(self.count) - self.count
+        ids = [self._gather(first, index[i:i + BLOCK_WORDS]) for i in range(0, len(index), BLOCK_WORDS)]
+        return np.concatenate(ids), np.diff(np.cumsum(self.count[index])[index == 0], prepend=0)
+
+    def _gather(self, first: np.ndarray, index: np.ndarray) -> np.ndarray:
+        """The ids of numbered words in a row; ``first`` is where each word's ids begin."""
+        count = self.count[index]
         upto = np.cumsum(count)
-        ids = self.flat[np.repeat(first[index] - upto + count, count) + np.arange(upto[-1])]
-        return ids, np.diff(upto[np.array(ends) - 1], prepend=0)
+        return self.flat[np.repeat(first[index] - upto + count, count) + np.arange(upto[-1])]
 
 
 def text_batches(texts: list[str], chars: int = 2_000_000) -> Iterator[slice]:
