@@ -12,7 +12,7 @@ from mercato.operators.dependencies import candidate_keys, column_dependencies,
 from mercato.operators.ordering import with_latest
 from mercato.operators.profiling import most_common
 from mercato.plans import prices, sales_analysis
-from mercato.plans.listing_texts import matching_products
+from mercato.plans.listing_texts import matching_products, title_links
 
 
 @pytest.mark.parametrize("with_nulls", [False, True])
@@ -112,3 +112,32 @@ def test_matching_titles(spark):
     got = matching_products(spark.createDataFrame(list(titles.items()), "product_id string, title string"))
     assert {r.product_id: (r.group_id, r.group_size) for r in got.collect()} == {
         p: (g, sizes[g]) for p, g in group.items() if sizes[g] > 1}
+
+
+def test_title_links_join_all_matches(spark):
+    rng = random.Random(4)
+    sets = {frozenset(rng.sample(range(12), rng.randint(4, 10))) for _ in range(60)}
+    for size in [*range(8, 22), 40, 60] * 3:  # copies with some words taken out and others put in
+        base = rng.sample(range(200), size)
+        sets |= {frozenset(rng.sample(base, size - rng.randint(0, size // 7)))
+                 | set(rng.sample(range(200, 400), rng.randint(0, size // 7))) for _ in range(3)}
+    sets = list(sets)
+    matches = {(a, b) for b in range(len(sets)) for a in range(b)
+               if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])}
+    df = spark.createDataFrame([(i, sorted(map(str, s))) for i, s in enumerate(sets)], "idx long, words array<string>")
+    links = {tuple(sorted(r)) for r in title_links(df).collect()}
+
+    def groups(pairs):
+        group = list(range(len(sets)))
+        for _ in sets:
+            for a, b in pairs:
+                group[a] = group[b] = min(group[a], group[b])
+        return group
+
+    assert links <= matches and groups(links) == groups(matches)
+
+
+def test_title_links_grow_with_the_titles(spark):
+    common = ["heavy", "duty", "pressure", "cooker", "steel", "pack", "of", "five"]
+    df = spark.createDataFrame([(i, [*common, f"w{i}"]) for i in range(300)], "idx long, words array<string>")
+    assert title_links(df).count() == 299  # all 44,850 pairs match
