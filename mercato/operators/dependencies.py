@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mercato.operators.constraints import join_groups
 from mercato.session import materialize, spread_out
 
-SAMPLED_ROWS = 10_000
+TRIED_ROWS = (2_000, 50_000, 1_000_000)  # by which column sets are ruled out, step by step
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -65,17 +65,27 @@ def rows_breaking(df: DataFrame, determinant: str, dependent: str) -> DataFrame:
             .select(*df.columns, "_usual.expected"))
 
 
-def _ruled_out(df: DataFrame, columns: list[str], sets: list[tuple[str, ...]], share: int) -> set[tuple[str, ...]]:
-    """Sets in which two rows agree, found among one in ``share`` values of each set's first column."""
-    led_by = [[[n, *map(columns.index, s)] for n, s in enumerate(sets) if s[0] == c] for c in columns]
-    leads = [i for i, of in enumerate(led_by) if of]
-    picked = F.filter(F.lit(leads), lambda i: F.pmod(F.get("hashes", i), F.lit(share)) == 0)
-    tried = F.flatten(F.transform(picked, lambda i: F.get(F.array(*[
-        F.lit(of) if of else F.lit(None).cast("array<array<int>>") for of in led_by]), i)))
-    values = [F.get("hashes", F.get("tried", F.lit(i + 1))) for i in range(len(sets[0]))]
-    repeated = (spread_out(df.select(*columns)).select(F.array(*[F.xxhash64(c) for c in columns]).alias("hashes"))
-                .select("hashes", F.explode(tried).alias("tried"))
-                .groupBy(F.col("tried")[0].alias("set"), F.xxhash64(*values).alias("a"), values[0].alias("b"))
+def _ruled_out(df: DataFrame, varied: dict[str, int], sets: list[tuple[str, ...]], share: int) -> set[tuple[str, ...]]:
+    """Sets in which two rows agree, found among about one row in ``share`` for each set's first column.
+
+    These are all rows with some of the column's values. A column with few values
+    (``varied`` counts them) gives only a part of the rows with some ten of them.
+    """
+    columns = list(varied)
+    whole_row = F.xxhash64(F.lit(1), *columns)
+    picked = []
+    for i, column in enumerate(columns):
+        values = max(1, min(share, varied[column] // 10))
+        picked.append(F.when((F.pmod(F.col("hashes")[i], F.lit(values)) == 0)
+                             & (F.pmod("whole_row", F.lit(share // values)) == 0), F.lit(i)))
+    led = df.sparkSession.createDataFrame(
+        [(columns.index(s[0]), n, [columns.index(c) for c in s]) for n, s in enumerate(sets)], "lead int, set int, at array<int>")
+    values = [F.get("hashes", F.col("at")[i]) for i in range(len(sets[0]))]
+    repeated = (spread_out(df.select(*columns))
+                .select(F.array(*[F.xxhash64(c) for c in columns]).alias("hashes"), whole_row.alias("whole_row"))
+                .select("hashes", F.explode(F.array(*picked)).alias("lead")).filter(F.col("lead").isNotNull())
+                .join(F.broadcast(led), "lead")
+                .groupBy("set", F.xxhash64(*values).alias("a"), values[0].alias("b"))
                 .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("set").distinct())
     return {sets[row["set"]] for row in repeated.collect()}  # at most one row per column set
 
@@ -91,19 +101,22 @@ def candidate_keys(df: DataFrame, columns: Sequence[str] | None = None, max_colu
 
     No two rows agree in a key, and it has no NULL unless ``with_nulls`` lets NULL
     count as a value. Supersets of keys are left out. The search goes from small
-    sets to large ones. Most sets are ruled out by a part of the rows: all those
-    with some of the values of the set's most varied column, so that rows which
-    agree are seen together. Only the sets that pass are checked on all rows.
+    sets to large ones. Most sets are ruled out by a part of the rows, those with
+    some of the values of the set's most varied column, so that rows which agree
+    are seen together. The parts grow from step to step, so that few sets but the
+    keys are left to be checked on all rows.
     """
     columns = list(columns or df.columns)
     found = df.agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(f"n{i}") for i, c in enumerate(columns)],
                    *[F.approx_count_distinct(c).alias(f"d{i}") for i, c in enumerate(columns)]).first()
     varied = {c: found[f"d{i}"] for i, c in enumerate(columns) if with_nulls or found[f"n{i}"] == found["rows"]}
-    by_variety = sorted(varied, key=varied.get, reverse=True)
+    by_variety = dict(sorted(varied.items(), key=lambda of: of[1], reverse=True))
     keys: list[tuple[str, ...]] = []
     for size in range(1, max_columns + 1):
         sets = [s for s in combinations(by_variety, size) if not any(set(k) <= set(s) for k in keys)]
-        if sets:
-            out = _ruled_out(df, by_variety, sets, max(1, found["rows"] // SAMPLED_ROWS))
-            keys += [s for s in sets if s not in out and _identifies(df, s)]
+        for share in sorted({max(1, found["rows"] // n) for n in TRIED_ROWS}, reverse=True):
+            if sets:
+                out = _ruled_out(df, by_variety, sets, share)
+                sets = [s for s in sets if s not in out]
+        keys += [s for s in sets if _identifies(df, s)]
     return [tuple(c for c in columns if c in key) for key in keys]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.text import folded_form
+from mercato.operators import dependencies
 from mercato.operators.dependencies import candidate_keys, column_dependencies, rows_breaking
 from mercato.operators.ordering import with_latest
 from mercato.operators.profiling import most_common
@@ -32,6 +33,13 @@ def test_keys_match_brute_force(spark, with_nulls):
     assert {frozenset(k) for k in candidate_keys(df, max_columns=5, with_nulls=with_nulls)} == least
 
 
+def test_only_keys_are_checked_on_all_rows(spark, monkeypatch):
+    checked, identifies = [], dependencies._identifies
+    monkeypatch.setattr(dependencies, "_identifies", lambda df, key: checked.append(key) or identifies(df, key))
+    few = [(F.xxhash64("id", F.lit(i)) % n).alias(f"c{i}") for i, n in enumerate([2, 3, 4, 5, 7, 9])]
+    assert candidate_keys(spark.range(200_000).select("id", *few)) == checked == [("id",)]
+
+
 def test_rows_breaking_a_rule(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/retail_lines.parquet")
     rules = column_dependencies(lines, ["product_id", "category", "order_id"]).collect()
