@@ -25,12 +25,12 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Da
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts in none of the learned languages, such as random letters, and fill in a missing ``lang``."""
     prototypes = language.learn_languages(docs)
-    floors = language.learn_floors(docs, prototypes)
     found = language.predicted_language(prototypes, docs["text"])
-    known = docs.withColumn("lang", F.struct("lang", found.alias("found")))
-    return (known.where((F.col("lang.found.lang") != language.UNKNOWN)
-                        & (F.col("lang.found.score") >= language.least_score(floors)))
-            .withColumn("lang", F.coalesce("lang.lang", "lang.found.lang")))
+    scored = materialize(docs.withColumn("found", found), "languages")
+    floors = language.learn_floors(scored)
+    return (scored.where((F.col("found.lang") != language.UNKNOWN)
+                         & (F.col("found.score") >= language.least_score(floors)))
+            .withColumn("lang", F.coalesce("lang", "found.lang")).drop("found"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

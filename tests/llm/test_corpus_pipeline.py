@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from mercato.llm import language
 
 
 def test_stages_keep_clean_documents(spark):
@@ -34,3 +35,12 @@ def test_texts_in_other_languages_leave(spark):
     assert kept.where("doc_id < 0").isEmpty()
     clean = spark.read.parquet(f"{tables}/labels.parquet").where(F.col("quality") == 1).join(docs, "doc_id")
     assert clean.join(kept, "doc_id", "left_anti").isEmpty()
+
+
+def test_floors_come_from_all_texts(spark):
+    # One text of each greater length among very many short ones.
+    lengths = F.when(F.col("id") < 8, F.pow(F.lit(2), F.col("id") + 3)).otherwise(4).cast("int")
+    scored = spark.range(20_000).select(
+        F.repeat(F.lit("a"), lengths).alias("text"), F.lit("en").alias("lang"),
+        F.struct(F.lit("en").alias("lang"), F.lit(0.5).alias("score")).alias("found"))
+    assert language.learn_floors(scored) == dict.fromkeys(range(2, 11), 0.25)
