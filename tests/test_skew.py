@@ -160,3 +160,10 @@ def test_top_customers_with_hot_name(spark):
     top = sales.top_customers(lines, 3).orderBy("rank").collect()
     assert [(r.customer_name, r.total_sales, r.rank) for r in top][0] == ("Busy", 1000.0, 1)
     assert lines.agg(F.count(F.lit(1))).first()[0] == 3000
+
+
+def test_whole_rows_are_grouped_only_where_they_may_repeat(spark):
+    rows = [(1, None, "x"), (2, "x", None), (3, "x", None), (4, None, None), (5, "x", "x"), (6, None, None), (7, "x", None)]
+    repeats = cleaning.earlier_repeats(spark.createDataFrame(rows, "id int, a string, b string"), "id", "first")
+    assert sorted(map(tuple, repeats.collect())) == [(3, 2), (6, 4), (7, 2)]
+    assert "LeftSemi" in repeats._jdf.queryExecution().optimizedPlan().toString()
