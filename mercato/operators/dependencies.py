@@ -1,16 +1,20 @@
 """Which columns of a flat table decide others, and which identify a row.
 
 A flat table repeats what it knows about its entities, so some columns follow
-from others. Both searches look at all rows. They count value combinations,
-which are combined inside each partition before the shuffle, so neither a
-frequent value nor a large table lands in one task.
+from others. Both searches look at all rows. They count value combinations in
+parts of the table and add up the counts, so neither a frequent value nor a
+large table lands in one task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import combinations
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import combinations, count
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +22,55 @@ from mercato.operators.constraints import join_groups
 from mercato.session import materialize, spread_out
 
 TRIED_ROWS = (2_000, 50_000, 1_000_000)  # by which column sets are ruled out, step by step
+FEW_VALUES = 5_000  # up to which a column's value pairs are counted in parts of the table
+FREQUENT_ROWS = 50_000  # beyond which the rows of one value are not brought together
+GROUP_ROWS = 200_000  # brought together in one group, about
+PART_ROWS = 500_000  # counted at once
+
+
+def _coded(df: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``columns`` as numbers ``c0``, ``c1``, ... with 0 for NULL, and how many lines hold each number.
+
+    Numbers are hashes of the texts. They are taken anew in the rare case that two
+    texts of a column share one or a text has 0, so equal numbers always mean equal texts.
+    """
+    for seed in count():
+        codes = [F.when(F.col(c).isNull(), F.lit(0)).otherwise(F.xxhash64(F.lit(seed), F.col(c))) for c in columns]
+        texts = df.select(*[F.col(c).cast("string").alias(c) for c in columns])
+        each = [texts.groupBy(c).agg(F.count(F.lit(1)).alias("n"))
+                .select(F.lit(i).alias("at"), code.alias("code"), "n", ((code == 0) & F.col(c).isNotNull()).alias("like_null"))
+                for i, (c, code) in enumerate(zip(columns, codes))]
+        held = materialize(reduce(DataFrame.union, each).groupBy("at", "code").agg(
+            F.sum("n").alias("n"), ((F.count(F.lit(1)) > 1) | F.max("like_null")).alias("shared")), "coded_values")
+        if held.filter("shared").isEmpty():
+            return texts.select(*[code.alias(f"c{i}") for i, code in enumerate(codes)]), held
+
+
+def _together(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The value pairs of two columns, as places in their lists of values, and the rows of each; none with NULL."""
+    (a, a_values), (b, b_values) = left, right
+    both, size = a * len(b_values) + b, len(a_values) * len(b_values)
+    if size <= 4 * len(both):
+        n = np.bincount(both, minlength=size)
+        found = np.flatnonzero(n)
+        n = n[found]
+    else:
+        found, n = np.unique(both, return_counts=True)
+    a, b = np.divmod(found, max(1, len(b_values)))
+    known = (a_values[a] != 0) & (b_values[b] != 0)
+    return a[known], b[known], n[known]
+
+
+def _per_value(at: np.ndarray, n: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each value of one column: its rows, the most with one value of the other, and how many values that has."""
+    most = np.zeros(size, np.int64)
+    np.maximum.at(most, at, n)
+    return np.bincount(at, n, size).astype(np.int64), most, np.bincount(at, minlength=size)
+
+
+def _batch(schema: pa.Schema, *columns: np.ndarray | int | bool) -> pa.RecordBatch:
+    """A batch of these columns, in which single values are repeated."""
+    return pa.record_batch(list(np.broadcast_arrays(*map(np.atleast_1d, columns))), schema=schema)
 
 
 def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,20 +80,82 @@ def column_dependencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     the determinant with several dependent values, ``exceptions`` the least
     number of rows to remove so that there are none. Each unordered pair is
     counted once and read in both directions.
+
+    A pair is led by its more varied column. Where that has many values, rows are
+    dealt out by it, so that its value pairs are complete in one task and need not
+    be shuffled. Pairs of less varied columns, and values on very many rows, are
+    counted in parts of the table, and the counts are added up.
     """
-    pairs = list(combinations(range(len(columns)), 2))
-    each = F.posexplode(F.lit([list(pair) for pair in pairs])).alias("pair", "at")
-    both = (spread_out(df.select(*columns)).select(F.array(*[F.col(c).cast("string") for c in columns]).alias("texts"), each)
-            .select("pair", F.get("texts", F.col("at")[0]).alias("left"), F.get("texts", F.col("at")[1]).alias("right")))
-    counted = materialize(both.filter(F.col("left").isNotNull() & F.col("right").isNotNull())
-                          .groupBy("pair", "left", "right").agg(F.count(F.lit(1)).alias("n")), "value_pairs")
+    coded, held = _coded(df, columns)
+    names = coded.columns
+    variety = {r["at"]: r["values"] for r in held.groupBy("at").agg(F.count(F.lit(1)).alias("values")).collect()}
+    order = sorted(range(len(columns)), key=lambda i: variety.get(i, 0), reverse=True)
+    pairs = list(combinations(order, 2))
+    # At most one value per FREQUENT_ROWS rows of the columns with many values.
+    frequent: dict[int, list[int]] = {i: [] for i in order[:-1] if variety.get(i, 0) > FEW_VALUES}
+    for r in held.filter(F.col("at").isin(*frequent) & (F.col("n") > FREQUENT_ROWS) & (F.col("code") != 0)).collect():
+        frequent[r["at"]].append(r["code"])
+    counts = pa.schema([("pair", pa.int32()), ("left", pa.int64()), ("right", pa.int64()), ("n", pa.int64())])
+    sums = pa.schema([("pair", pa.int32()), ("turned", pa.bool_()), ("settled", pa.bool_()), ("value", pa.int64()),
+                      ("rows", pa.int64()), ("most", pa.int64()), ("found", pa.int64())])
+
+    def count_part(batches: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = pa.Table.from_batches(batches)
+        listed = [pd.factorize(part[name].to_numpy()) for name in names]
+        for lead in order:
+            rows = np.isin(listed[lead][1], frequent[lead])[listed[lead][0]] if lead in frequent else slice(None)
+            ours = [(n, b) for n, (a, b) in enumerate(pairs) if a == lead]
+            for n, other in ours if lead not in frequent or rows.any() else []:
+                (a, a_values), (b, b_values) = listed[lead], listed[other]
+                at, to, together = _together((a[rows], a_values), (b[rows], b_values))
+                yield _batch(counts, n, a_values[at], b_values[to], together)
+
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[pa.RecordBatch] = []
+        for batch in batches:
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= PART_ROWS:
+                yield from count_part(waiting)
+                waiting = []
+        if waiting:
+            yield from count_part(waiting)
+
+    def sum_up(key: tuple, part: pa.Table) -> pa.Table:
+        lead, share = (k.as_py() for k in key)
+        listed = [pd.factorize(part[name].to_numpy()) for name in names]
+        out = []
+        for n, (a, b) in enumerate(pairs):
+            if a == lead:
+                at, to, together = _together(listed[a], listed[b])
+                rows, most, others = _per_value(at, together, len(listed[a][1]))
+                out.append(_batch(sums, n, False, True, share, rows.sum(), most.sum(), np.count_nonzero(others > 1)))
+                rows, most, others = _per_value(to, together, len(listed[b][1]))
+                seen = others > 0
+                out.append(_batch(sums, n, True, False, listed[b][1][seen], rows[seen], most[seen], others[seen]))
+        return pa.Table.from_batches(out, sums)
+
     directions = F.array(F.struct(F.lit(False).alias("turned"), F.col("left").alias("value")),
                          F.struct(F.lit(True).alias("turned"), F.col("right").alias("value")))
-    values = (counted.select("pair", "n", F.explode(directions).alias("d")).groupBy("pair", "d.turned", "d.value")
-              .agg(F.sum("n").alias("rows"), F.max("n").alias("most"), F.count(F.lit(1)).alias("found")))
-    rules = values.groupBy("pair", "turned").agg(
-        F.sum("rows").alias("line_count"), F.count_if(F.col("found") > 1).alias("split_values"),
-        F.sum(F.col("rows") - F.col("most")).alias("exceptions"))
+    values = (spread_out(coded).mapInArrow(count_parts, "pair int, left long, right long, n long")
+              .groupBy("pair", "left", "right").agg(F.sum("n").alias("n"))
+              .select("pair", F.explode(directions).alias("d"), "n")
+              .select("pair", "d.turned", F.lit(False).alias("settled"), "d.value", F.col("n").alias("rows"),
+                      F.col("n").alias("most"), F.lit(1).cast("long").alias("found")))
+    if frequent:
+        shares = held.filter(F.col("at") == 0).agg(F.sum("n")).first()[0] // GROUP_ROWS + 1
+        leads = F.array(*[F.when(~F.col(names[i]).isin(0, *often),
+                                 F.struct(F.lit(i).alias("lead"), F.pmod(names[i], F.lit(shares)).alias("share")))
+                          for i, often in frequent.items()])
+        dealt = coded.select(*names, F.explode(leads).alias("to")).filter(F.col("to").isNotNull())
+        values = values.union(dealt.select("to.lead", "to.share", *names).groupBy("lead", "share").applyInArrow(
+            sum_up, "pair int, turned boolean, settled boolean, value long, rows long, most long, found long"))
+    # A settled row already sums up many values, and ``found`` counts the split ones among them.
+    rules = (values.groupBy("pair", "turned", "settled", "value")
+             .agg(F.sum("rows").alias("rows"), F.max("most").alias("most"), F.sum("found").alias("found"))
+             .groupBy("pair", "turned").agg(
+                 F.sum("rows").alias("line_count"),
+                 F.sum(F.when(F.col("settled"), F.col("found")).otherwise((F.col("found") > 1).cast("long"))).alias("split_values"),
+                 F.sum(F.col("rows") - F.col("most")).alias("exceptions")))
     named = df.sparkSession.createDataFrame(
         [(n, turned, columns[pair[turned]], columns[pair[not turned]])
          for n, pair in enumerate(pairs) for turned in (False, True)],

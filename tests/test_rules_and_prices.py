@@ -2,7 +2,8 @@
 
 import random
 from bisect import bisect_left, bisect_right
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,6 +41,48 @@ def test_only_keys_are_checked_on_all_rows(spark, monkeypatch):
     assert candidate_keys(spark.range(200_000).select("id", *few)) == checked == [("id",)]
 
 
+@pytest.mark.parametrize("few", [0, 10, 1_000])
+def test_rules_match_brute_force(spark, monkeypatch, few):
+    for name, limit in {"FEW_VALUES": few, "FREQUENT_ROWS": 40, "GROUP_ROWS": 100, "PART_ROWS": 150}.items():
+        monkeypatch.setattr(dependencies, name, limit)
+    weak = iter(range(6))  # the first hash of each column has two values only, so texts share them
+    xxhash64 = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *of: xxhash64(*of) if next(weak, None) is None else F.pmod(xxhash64(*of), F.lit(2)))
+    rng = random.Random(7)
+    rows = []
+    for _ in range(600):
+        order = rng.choice([None, 1, *range(200)])
+        customer = "often" if rng.random() < 0.2 else f"c{(order or 0) % 50}"
+        rows.append((order, customer, rng.choice([None, "", "a", "A", "a "]), (order or 0) % 7, "same", None))
+    columns = ["a", "b", "c", "d", "e", "f"]
+    expected = set()
+    for i, j in permutations(range(6), 2):
+        found = {}
+        for row in rows:
+            if row[i] is not None and row[j] is not None:
+                found.setdefault(row[i], Counter())[row[j]] += 1
+        wrong = sum(n.total() - max(n.values()) for n in found.values())
+        expected.add((columns[i], columns[j], sum(n.total() for n in found.values()),
+                      sum(len(n) > 1 for n in found.values()), wrong, wrong == 0))
+    df = spark.createDataFrame(rows, "a int, b string, c string, d int, e string, f string")
+    got = column_dependencies(df, columns).collect()
+    assert len(got) == 30 and set(map(tuple, got)) == expected
+    assert {tuple(r)[2:] for r in column_dependencies(df.limit(0), columns).collect()} == {(0, 0, 0, True)}
+
+
+def test_rules_store_values_but_not_their_pairs(spark, monkeypatch):
+    stored, materialize = [], dependencies.materialize
+
+    def counted(df, label):
+        stored.append(materialize(df, label))
+        return stored[-1]
+
+    monkeypatch.setattr(dependencies, "materialize", counted)
+    df = spark.range(20_000).select("id", *[(F.xxhash64("id", F.lit(i)) % 5_000).alias(f"c{i}") for i in range(4)])
+    assert column_dependencies(df, df.columns).count() == 20
+    assert sum(step.count() for step in stored) <= 20_000 + 4 * 10_000
+
+
 def test_rows_breaking_a_rule(spark, sf01):
     lines = spark.read.parquet(f"{sf01}/retail_lines.parquet")
     rules = column_dependencies(lines, ["product_id", "category", "order_id"]).collect()
